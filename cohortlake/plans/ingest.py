@@ -21,6 +21,7 @@ from cohortlake.operators import manifest as M
 from cohortlake.operators import vcf as V
 from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.operators.store import CuratedStore, load_samples, load_variants
+from cohortlake.session import scratch_root
 from cohortlake.sources import landing_directories, list_landing_zone, read_manifests, scan_vcf_files
 
 SUMMARY_COLUMNS = ["landing_dir", "sample_rows", "samples_inserted", "files_found",
@@ -95,6 +96,7 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
     run_time = run_time or datetime.now(timezone.utc)
     dirs = inputs.directories
     spark = store.spark
+    scratch_root(spark)
     # Small per-sample and per-file tables are checkpointed: they are reused by
     # the loads and the report, and the checkpoint cuts their lineage.
     clean = M.clean_manifest(_in_dirs(inputs.manifests, dirs)).checkpoint()
@@ -136,7 +138,7 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
         F.coalesce("variants_decoded", zero).cast("bigint").alias("variants_decoded"),
         F.coalesce("variants_inserted", zero).alias("variants_inserted"),
         F.coalesce("batch_id_mismatches", zero).alias("batch_id_mismatches"),
-    ).orderBy("landing_dir").checkpoint()
+    ).checkpoint().orderBy("landing_dir")
     rejected = (parsed.filter(F.col("is_data") & ~F.col("good"))
                 .select(*V.LINE_ID, "n_columns", "n_format_keys", "n_sample_values"))
     return IngestReport(

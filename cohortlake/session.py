@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,18 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
 
     Stores and reports a job writes for a run live in a fresh subfolder of it,
-    so every executor sees them and nothing lands on a machine-local disk.
+    so every executor sees them and nothing lands on a machine-local disk. Only
+    a local-mode session without the setting gets a new temporary folder, since
+    there the driver's disk is the only disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="cohortlake-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
     return root.rstrip("/")
