@@ -11,6 +11,13 @@ MANIFEST_FIELDS = [
     "sequencing_platform", "qc_status", "notes", "library_prep",
 ]
 
+# The same columns in the order a manifest file lists them.
+MANIFEST_CSV_FIELDS = [
+    "sample_id", "patient_id", "batch_id", "collection_date", "tissue", "diagnosis",
+    "disease_group", "tumor_purity", "sex_reported", "sex_inferred", "sequencing_platform",
+    "qc_status", "notes", "library_prep",
+]
+
 SAMPLE_KEY = ["sample_id", "batch_id"]
 VARIANT_KEY = ["sample_id", "batch_id", "chrom", "pos", "ref", "alt"]
 FILE_KEY = ["landing_dir", "file_name"]
