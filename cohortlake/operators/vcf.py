@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import blank, fraction, is_integer, strip, to_double, to_int, to_long
 from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.schemas import VCF_SUFFIX
+from cohortlake.session import scratch_root
 
 LINE_ID = ["landing_dir", "file_name", "line_no"]
 FILE_ID = ["landing_dir", "file_name"]
@@ -243,6 +244,17 @@ def file_status(parsed: DataFrame) -> DataFrame:
     ).withColumn("failed", F.col("first_fatal_line").isNotNull())
 
 
+def failed_file_ids(parsed: DataFrame) -> DataFrame:
+    """Identities of the files with a fatal line, computed once and checkpointed.
+
+    The set holds one short row per failed file. Stored, it is read by the size
+    check of the broadcast and by the anti join, instead of both parsing every
+    line again.
+    """
+    scratch_root(parsed.sparkSession)
+    return file_status(parsed).filter("failed").select(*FILE_ID).checkpoint()
+
+
 def isolate_failed_files(lines: DataFrame) -> DataFrame:
     """Files with a fatal line: where it is and how many data lines they hold."""
     return (file_status(parsed_lines(lines)).filter("failed")
@@ -271,8 +283,7 @@ def decode_vcf(lines: DataFrame) -> DataFrame:
     ccf, gnomad_af_popmax and mane_select NULL.
     """
     parsed = parsed_lines(lines)
-    failed = file_status(parsed).filter("failed")
-    return decode_parsed(parsed, failed)
+    return decode_parsed(parsed, failed_file_ids(parsed))
 
 
 def file_decode_counts(lines: DataFrame) -> DataFrame:
@@ -287,8 +298,7 @@ def file_decode_counts(lines: DataFrame) -> DataFrame:
 def dead_letters(lines: DataFrame) -> DataFrame:
     """Every data line that yields no variant row, with why."""
     parsed = parsed_lines(lines)
-    failed = broadcast_if_small(file_status(parsed).filter("failed").select(*FILE_ID)
-                                .withColumn("in_failed", F.lit(True)))
+    failed = broadcast_if_small(failed_file_ids(parsed).withColumn("in_failed", F.lit(True)))
     data = parsed.filter("is_data").join(failed, FILE_ID, "left")
     reason = (F.when(F.col("in_failed"), F.lit("failed_file"))
               .when(~F.col("good"), F.lit("malformed")))

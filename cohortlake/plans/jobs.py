@@ -28,10 +28,11 @@ from cohortlake.operators import vcf as V
 from cohortlake.plans import ingest as I
 from cohortlake.schemas import SAMPLES
 from cohortlake.session import new_run_folder
+from cohortlake.sources import read_for_parsing, read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def raw_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vcf_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "vcf_lines")
+    return read_for_parsing(spark, f"{tables_dir.rstrip('/')}/vcf_lines.parquet")
 
 
 def inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

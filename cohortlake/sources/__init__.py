@@ -6,7 +6,8 @@ with ``sample_manifest.csv`` and one ``<sample>[.<tag>].somatic.vcf`` per file.
 
 from cohortlake.sources.listing import landing_directories, list_landing_zone
 from cohortlake.sources.manifest import read_manifest, read_manifests
+from cohortlake.sources.tables import read_for_parsing, read_table
 from cohortlake.sources.vcf import scan_vcf_files
 
-__all__ = ["landing_directories", "list_landing_zone", "read_manifest", "read_manifests",
-           "scan_vcf_files"]
+__all__ = ["landing_directories", "list_landing_zone", "read_for_parsing", "read_manifest",
+           "read_manifests", "read_table", "scan_vcf_files"]
