@@ -181,10 +181,6 @@ UNION ALL
 SELECT landing_dir, row_no, 'sex_inferred', raw_sex_inferred FROM m1
 WHERE {_strip("raw_sex_inferred")} <> '' AND sex_inferred IS NULL""", MANIFEST_CTE)
 
-manifest_scan = _with(f"""
-SELECT landing_dir, CAST(row_number() OVER (PARTITION BY landing_dir ORDER BY row_no) AS BIGINT)
-       AS ord, {", ".join(_FIELDS)} FROM m0""", MANIFEST_CTE)
-
 
 # --- VCF lines --------------------------------------------------------------------------
 
@@ -281,11 +277,6 @@ decoded AS (
 
 _LINE = "landing_dir, file_name, line_no"
 
-vcf_scan = _with(f"""
-SELECT {_LINE}, split_part(file_name, '.', 1) AS sample_id, landing_dir AS batch_id,
-       f AS fields FROM v5 JOIN v1 USING (landing_dir, file_name, line_no) WHERE v5.is_data""",
-                 VCF_CTE)
-
 reject_malformed_rows = _with(f"""
 SELECT {_LINE}, n_columns, CASE WHEN n_columns <> 10 THEN 'columns' ELSE 'format' END AS reason,
        n_format_keys, n_sample_values FROM v5 WHERE is_data AND NOT good""", VCF_CTE)
@@ -457,8 +448,6 @@ SELECT d.landing_dir,
          AND c.batch_id <> c.landing_dir) AS BIGINT) AS batch_id_mismatches
 FROM (SELECT DISTINCT landing_dir FROM manifest_rows) d""", *_ALL)
 
-ingest_landing_zone = ingest_summary
-
 variants_with_samples = _with("""
 SELECT v.sample_id, v.batch_id, v.chrom, v.pos, v.ref, v.alt, v.gene, v.impact, v.filter, v.vaf,
        s.patient_id, s.tissue, s.disease_group, s.tumor_purity, s.qc_status, s.library_prep
