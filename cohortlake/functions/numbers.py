@@ -4,6 +4,11 @@ Spark's casts accept forms such as ``1d`` or ``0x1p3`` that a plain decimal
 reader refuses, so each cast sits behind a regular expression that admits only
 an optional sign, ASCII digits, an optional fraction and exponent, and
 surrounding white space.
+
+Most cells are plain ASCII numbers. A cell made only of digits, '.', signs and
+'e'/'E' (integers: digits and signs) skips the expression: over that alphabet
+the cast accepts exactly the forms the expression admits, and refuses the
+rest ('1.2.3', '+-1', 'e5'), so both ways give the same value.
 """
 
 from __future__ import annotations
@@ -15,9 +20,18 @@ _DECIMAL_RE = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+
 _INTEGER_RE = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
 
 
+def _plain_decimal(c: Column) -> Column:
+    return F.translate(c, "0123456789.+-eE", "") == ""
+
+
+def _plain_integer(c: Column) -> Column:
+    return F.translate(c, "0123456789+-", "") == ""
+
+
 def to_double(c: Column) -> Column:
     """A decimal number as double; NULL for blank, '.', or any other text."""
-    return F.regexp_extract(c, _DECIMAL_RE, 1).try_cast("double")
+    return F.when(_plain_decimal(c), c.try_cast("double")).otherwise(
+        F.regexp_extract(c, _DECIMAL_RE, 1).try_cast("double"))
 
 
 def is_integer(c: Column) -> Column:
@@ -27,12 +41,14 @@ def is_integer(c: Column) -> Column:
 
 def to_long(c: Column) -> Column:
     """A whole number as bigint; NULL when not an integer or beyond 64 bits."""
-    return F.regexp_extract(c, _INTEGER_RE, 1).try_cast("bigint")
+    return F.when(_plain_integer(c), c.try_cast("bigint")).otherwise(
+        F.regexp_extract(c, _INTEGER_RE, 1).try_cast("bigint"))
 
 
 def to_int(c: Column) -> Column:
     """A whole number as int; NULL when not an integer or beyond 32 bits."""
-    return F.regexp_extract(c, _INTEGER_RE, 1).try_cast("int")
+    return F.when(_plain_integer(c), c.try_cast("int")).otherwise(
+        F.regexp_extract(c, _INTEGER_RE, 1).try_cast("int"))
 
 
 def fraction(x: Column) -> Column:
