@@ -36,7 +36,11 @@ def to_double(c: Column) -> Column:
 
 def is_integer(c: Column) -> Column:
     """True when the text is a whole number of any size."""
-    return F.coalesce(c.rlike(_INTEGER_RE), F.lit(False))
+    digits = F.when(c.startswith("+") | c.startswith("-"), c.substr(F.lit(2), F.length(c)))
+    digits = F.coalesce(digits, c)
+    plain = (F.length(digits) > 0) & (F.translate(digits, "0123456789", "") == "")
+    return F.coalesce(F.when(_plain_integer(c), plain).otherwise(c.rlike(_INTEGER_RE)),
+                      F.lit(False))
 
 
 def to_long(c: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The plain-number shortcut of the number parsers gives what the guarding expression gives."""
+"""The plain-number shortcuts of the number parsers and checks agree with the guarding expression."""
 
 from itertools import product
 
@@ -20,6 +20,8 @@ def test_shortcut_equals_expression(spark):
         "int": (N.to_int(c), F.regexp_extract(c, N._INTEGER_RE, 1).try_cast("int")),
         "bigint": (N.to_long(c), F.regexp_extract(c, N._INTEGER_RE, 1).try_cast("bigint")),
     }
+    checked = F.coalesce(c.rlike(N._INTEGER_RE), F.lit(False))
+    assert df.filter(N.is_integer(c) != checked).select("v").collect() == []
     for kind, (fast, guarded) in pairs.items():
         differ = df.filter(~fast.eqNullSafe(guarded)).select("v").collect()
         assert differ == [], (kind, differ[:5])
