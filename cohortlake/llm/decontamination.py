@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.llm.tables import free_name, table
+from cohortlake.llm.tables import free_name, share, table
 from cohortlake.llm.text_arrays import PLAIN_WORDS, blocks, shingle_hashes, utf8, word_hashes
 
 ITEMS_PER_INDEX = 2_000
@@ -182,7 +182,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", found: str
 
 def _find_in_index(docs: DataFrame, index: ItemIndex, text: str, found: str,
                    limits: tuple[float, float, float]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
 
     def search(batches):
         index = shared.value

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.tables import free_name, stage, stage_with_row_ids, table
+from cohortlake.llm.tables import identified, stage, stage_with_row_ids, table
 from cohortlake.session import new_run_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -84,13 +84,15 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """``docs`` with one row of each distinct text, none of those ``index`` already holds."""
-    row = free_name(docs, "row_id")
-    staged = stage_with_row_ids(docs, "rows", row)
-    rows = staged.select(F.col(row).alias("row_id"), "doc_id", text_digest(F.col("text"))
-                         .alias("digest"), F.length(F.coalesce("text", F.lit(""))).alias("n_chars"))
-    found = deduplicate(stage(rows, "row-digests"), index or new_index(docs.sparkSession))
-    copies = found.filter(~F.col("kept")).select(F.col("row_id").alias(row))
-    return staged.join(copies, row, "left_anti").select(*docs.columns)
+    docs, key = identified(docs, "rows")
+    rows = stage_with_row_ids(docs.select(*[F.col(k).alias(f"key_{i}") for i, k in enumerate(key)], "doc_id",
+                                          text_digest(F.col("text")).alias("digest"),
+                                          F.length(F.coalesce("text", F.lit(""))).alias("n_chars")),
+                              "row-digests")
+    found = deduplicate(rows, index or new_index(docs.sparkSession))
+    copies = found.filter(~F.col("kept")).select(
+        *[F.col(f"key_{i}").alias(k) for i, k in enumerate(key)])
+    return docs.join(copies.hint("merge"), key, "left_anti").drop(*key)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

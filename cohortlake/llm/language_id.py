@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.llm.tables import free_name, table
+from cohortlake.llm.tables import free_name, share, table
 from cohortlake.llm.text_arrays import blocks
 
 UNDETERMINED = "und"
@@ -88,14 +88,17 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
     if total > max_documents:
         rows = rows.sample(fraction=max_documents / total, seed=11)
 
+    shared = share(labelled.sparkSession, BUCKETS)
+
     def count(batches):
+        buckets = shared.value
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
             for a, b in blocks(np.array([len(t) for t in texts])):
                 grams, bounds = ngram_buckets(texts[a:b])
                 for i, lang in enumerate(langs[a:b]):
-                    own = np.bincount(grams[bounds[i]:bounds[i + 1]], minlength=BUCKETS)
+                    own = np.bincount(grams[bounds[i]:bounds[i + 1]], minlength=buckets)
                     sums[lang] = sums.get(lang, 0) + own
         for lang, n in sums.items():
             at = np.flatnonzero(n)
@@ -137,7 +140,7 @@ def score_texts(model: LanguageModel, texts: list[str], evidence: int = 300
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                       language: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the columns ``language`` and ``score`` added; reads whole texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def predict(batches):
         for batch in batches:

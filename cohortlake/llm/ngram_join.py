@@ -3,41 +3,42 @@
 Two documents link when their sets of shingles have a Jaccard similarity of at
 least the threshold. The join is done on groups of similar documents:
 
-1. Every set gets a sketch of 96 tokens (min-hash values). Equal sets are
-   represented by one of them. Sets that agree on four sketch tokens in a row,
-   in one of 24 places, share a bucket.
-2. Within each bucket, sets are compared with one of them only, so a bucket of
-   n sets costs n comparisons. Sets linked so far form groups.
-3. A matrix of groups and sketch tokens holds each group's union of tokens. A
-   set that shares a bucket with another group can link to a member only if
-   enough of its own tokens are in that union. Only groups that pass are opened,
-   and the set is compared with their members.
-
-Links are decided on the exact sets. Two sets at the threshold share no bucket
-with a probability below one in a million at 0.85, and less above it.
+1. Equal sets are represented by one of them. Sets whose min-hash values agree in
+   four places, in one of 32 bands, share a bucket. Links join sets that share
+   at least two buckets, but for a chance of about one in a million at a
+   similarity of 0.8 and far less above it.
+2. A shingle found in one set only is no part of any overlap. Sets left with too few
+   others to reach the threshold are done.
+3. Within each bucket, sets are compared with the one that has the largest share of
+   common shingles, so a bucket of n sets costs n comparisons. Sets linked so far
+   form groups.
+4. A matrix of groups and shingles holds each group's union. A set that shares a
+   bucket with another group is held against that union first; only groups that
+   pass are opened, and the set is compared with their members.
+
+Links are decided on the exact sets.
 """
 
-import math
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql import types as T
 
 from cohortlake.llm.components import connected_components
-from cohortlake.llm.tables import free_name, stage, stage_with_row_ids, table
+from cohortlake.llm.tables import Scratch, identified, share, stage, stage_with_row_ids, table
 from cohortlake.llm.text_arrays import (
     SPACED_WORDS, blocks, mix, run_hashes, shingle_hashes, utf8, word_hashes,
 )
 
-TOKENS = 96
-ROWS_PER_BAND = 4
-# A sketch token is a value below this for its place; 96 places fill one 32,768-bit map.
-VALUES = 32768 // TOKENS
-_FACTORS = np.random.default_rng(3).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) \
-    + np.uint64(1)
+BANDS, ROWS_PER_BAND = 32, 4
+
+
+def band_factors(seed: int = 3) -> np.ndarray:
+    """Odd numbers; multiplying by each gives another random order of hashes."""
+    rng = np.random.default_rng(seed)
+    return rng.integers(0, 1 << 63, BANDS * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) \
+        + np.uint64(1)
 
 
 def text_shingles(column: pa.Array, width: int):
@@ -49,38 +50,37 @@ def text_shingles(column: pa.Array, width: int):
         yield a, *shingle_hashes(words, first, width)
 
 
-def sketches(texts: DataFrame, width: int) -> DataFrame:
-    """For rows (row_id, text): row_id, n_shingles, digest of the set, sketch and bands."""
+def shingle_bands(texts: DataFrame, key: list[str], width: int) -> DataFrame:
+    """For rows of ``key`` and text: key, n_shingles, digest of the set, and its bands."""
+
+    shared = share(texts.sparkSession, band_factors())
 
     def sketch(batches):
+        factors = shared.value
         for batch in batches:
-            for a, hashes, bounds in text_shingles(batch.column(1), width):
-                sizes = np.diff(bounds)
+            for a, hashes, bounds in text_shingles(batch.column("text"), width):
+                rows = len(bounds) - 1
                 distinct = [np.unique(hashes[x:y]) for x, y in zip(bounds[:-1], bounds[1:])]
                 digests = [np.array([len(d), d.sum(), mix(d).sum()], np.uint64).tobytes()
                            for d in distinct]
-                full = np.flatnonzero(sizes)
-                least = np.zeros((len(sizes), TOKENS), np.uint64)
+                full = np.flatnonzero(np.diff(bounds))
+                least = np.zeros((rows, len(factors)), np.uint64)
                 if len(full):
-                    for k, factor in enumerate(_FACTORS):
+                    for k, factor in enumerate(factors):
                         least[full, k] = np.minimum.reduceat(hashes * factor, bounds[:-1][full])
-                steps = np.arange(0, TOKENS + 1, ROWS_PER_BAND)
-                place = np.arange(len(sizes))[:, None] * TOKENS
-                bands = run_hashes(least.reshape(-1), (place + steps[:-1]).reshape(-1),
-                                   (place + steps[1:]).reshape(-1))
-                bands = mix(bands.reshape(len(sizes), -1)
-                            + np.arange(len(steps) - 1, dtype=np.uint64)).view(np.int64)
-                tokens = (mix(least) % np.uint64(VALUES)).astype("<u2")
+                ends = np.arange(rows * BANDS + 1) * ROWS_PER_BAND
+                bands = run_hashes(least.reshape(-1), ends[:-1], ends[1:]).reshape(rows, BANDS)
+                bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, len(sizes)),
+                    *[batch.column(k).slice(a, rows) for k in key],
                     pa.array([len(d) for d in distinct], pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.array([t.tobytes() for t in tokens], pa.binary()),
                     pa.array(list(bands), pa.list_(pa.int64())),
-                ], names=["row_id", "n_shingles", "digest", "sketch", "bands"])
+                ], names=[*key, "n_shingles", "digest", "bands"])
 
-    return texts.select("row_id", "text").mapInArrow(
-        sketch, "row_id long, n_shingles long, digest binary, sketch binary, bands array<long>")
+    rows = texts.select(*key, "text")
+    return rows.mapInArrow(sketch, T.StructType([*rows.schema.fields[:-1], *T.StructType.fromDDL(
+        "n_shingles long, digest binary, bands array<long>").fields]))
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -88,139 +88,124 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
 
     def sets(batches):
         for batch in batches:
-            for a, hashes, bounds in text_shingles(batch.column(1), width):
+            for a, hashes, bounds in text_shingles(batch.column("text"), width):
                 distinct = [np.unique(hashes[x:y]).view(np.int64)
                             for x, y in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, len(distinct)),
+                    [batch.column("row_id").slice(a, len(distinct)),
                      pa.array(distinct, pa.list_(pa.int64()))], names=["row_id", "shingles"])
 
     return texts.select("row_id", "text").mapInArrow(sets, "row_id long, shingles array<long>")
 
 
-@F.pandas_udf(IntegerType())
-def _tokens_in_common(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Number of places where two sketches have the same token."""
-    x, y = (np.frombuffer(b"".join(s), "<u2").reshape(-1, TOKENS) for s in (a, b))
-    return pd.Series((x == y).sum(axis=1).astype(np.int32))
-
-
-@F.pandas_udf(IntegerType())
-def _tokens_in_union(sketch: pd.Series, union: pd.Series) -> pd.Series:
-    """Number of a sketch's tokens that a group's union, a bit map, holds."""
-    tokens = np.frombuffer(b"".join(sketch), "<u2").reshape(-1, TOKENS) \
-        + np.arange(TOKENS, dtype=np.int64) * VALUES
-    bits = np.frombuffer(b"".join(union), np.uint8).reshape(len(tokens), -1)
-    found = bits[np.arange(len(tokens))[:, None], tokens >> 3] >> (tokens & 7) & 1
-    return pd.Series(found.sum(axis=1).astype(np.int32))
-
-
-def least_common_tokens(percent: int) -> int:
-    """Sketch tokens that two sets at the threshold share but for a chance below 1e-9."""
-    t = percent / 100
-    return math.floor(TOKENS * t - 6.3 * math.sqrt(TOKENS * t * (1 - t)))
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int
-                  ) -> DataFrame:
-    """Those of ``pairs`` (a, b) that link: sizes and sketches first, then the exact sets."""
-    own = sets.select(F.col("row_id").alias("a"), F.col("n_shingles").alias("na"),
-                      F.col("sketch").alias("sa"))
-    other = sets.select(F.col("row_id").alias("b"), F.col("n_shingles").alias("nb"),
-                        F.col("sketch").alias("sb"))
-    near = pairs.join(own, "a").join(other, "b").filter(
-        100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    near = near.filter(_tokens_in_common("sa", "sb") >= least_common_tokens(percent))
-    near = stage(near.select("a", "b").distinct(), "near-pairs")
-    needed = near.select(F.col("a").alias("row_id")).union(near.select("b")).distinct()
-    exact = stage(shingle_sets(texts.join(needed, "row_id", "left_semi"), width), "shingle-sets")
-    both = (near.join(exact.select(F.col("row_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(exact.select(F.col("row_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)
-                       ).select("a", "b")
-
-
-def similar_groups(texts: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents that links join: row_id, n_shingles, group.
-
-    ``texts`` are staged rows of a distinct long ``row_id`` and a ``text``. A set
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("row_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("row_id").alias("b"), F.col("shingles").alias("y")), "b"))
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.filter(_reaches(shared, F.size("x"), F.size("y"), percent)).select("a", "b")
+
+
+def _reaches(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes a and b that share so many elements have the similarity."""
+    return 100 * shared >= percent * (a + b - shared)
+
+
+def similar_groups(texts: DataFrame, key: list[str], width: int = 5, percent: int = 80
+                   ) -> DataFrame:
+    """Groups of documents that links join: key, row_id, n_shingles, group.
+
+    ``texts`` has a ``text`` and the columns ``key``, which identify a row. A set
     holds the distinct runs of ``width`` words, in which A-Z count as lower case;
     fewer words make one run. Two texts link when the shared shingles are at least
-    ``percent`` of all shingles of both. ``group`` is the least row_id that links
-    lead to; texts without words, or null, link to nothing.
+    ``percent`` of all shingles of both. ``group`` is the least row_id, a number
+    given to each row here, that links lead to; texts without words, or null, link
+    to nothing.
     """
-    every = stage(sketches(texts, width), "sketches")
-    first = stage(every.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("row_id").alias("rep")), "distinct-sets")
-    sets = stage(every.join(first.select(F.col("rep").alias("row_id")), "row_id", "left_semi"),
-                 "set-sketches")
-    keys = sets.select("row_id", F.explode("bands").alias("key"))
-    leaders = keys.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64("row_id", "key").alias("h"), "row_id")).alias("leader"),
-        F.count("*").alias("n")).filter("n > 1").select("key", F.col("leader.row_id").alias("b"))
-    shared = stage(keys.join(leaders, "key").withColumnRenamed("row_id", "a"), "buckets")
-    links = stage(similar_pairs(shared.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest(
-        "a", "b").alias("b")).distinct(), sets, texts, width, percent), "links")
-    grouped = stage(connected_components(links), "groups")
-
-    more = open_groups(shared.select(F.col("a").alias("row_id"), "key"), grouped, sets, percent)
-    links = links.union(similar_pairs(more, sets, texts, width, percent))
-    groups = connected_components(links).select(F.col("node").alias("rep"), "component")
-    return (every.select("row_id", "n_shingles", "digest").join(first, "digest", "left")
-            .join(groups, "rep", "left")
-            .select("row_id", "n_shingles",
-                    F.coalesce("component", "rep", "row_id").alias("group")))
-
-
-def open_groups(keys: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    every = stage_with_row_ids(shingle_bands(texts, key, width), "shingle-bands")
+    with Scratch(texts.sparkSession) as scratch:
+        first = scratch.stage(every.filter("n_shingles > 0").groupBy("digest").agg(
+            F.min("row_id").alias("rep")))
+        candidates, sets = _candidates(every, first, texts, key, width, percent, scratch)
+        best = F.max(F.struct((F.col("common") / F.col("n")).alias("share"), "row_id"))
+        central = candidates.groupBy("band").agg(best.alias("best")).select(
+            "band", F.col("best.row_id").alias("b"))
+        pairs = candidates.join(central, "band").select(F.col("row_id").alias("a"), "b").filter(
+            "a != b").distinct()
+        links = scratch.stage(linked(pairs, sets, percent))
+        grouped = connected_components(links, scratch)
+        more = scratch.stage(_open_groups(candidates, grouped, sets, percent, scratch))
+        links = links.union(linked(more, sets, percent))
+        groups = connected_components(links, scratch).withColumnRenamed("node", "rep")
+        return stage(every.drop("bands").join(first, "digest", "left").join(groups, "rep", "left")
+                     .select(*key, "row_id", "n_shingles",
+                             F.coalesce("component", "rep", "row_id").alias("group")), "groups")
+
+
+def _candidates(every: DataFrame, first: DataFrame, texts: DataFrame, key: list[str], width: int,
+                percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """(row_id, band, n, common) of sets that may link, and the shingles of those sets."""
+    bands = scratch.stage(every.join(first.select(F.col("rep").alias("row_id")), "row_id", "left_semi")
+                          .select("row_id", F.explode("bands").alias("band")))
+    full = bands.groupBy("band").agg(F.count("*").alias("sets")).filter("sets > 1").select("band")
+    bands = scratch.stage(bands.join(full, "band", "left_semi"))
+    several = bands.groupBy("row_id").agg(F.count("*").alias("bands")).filter("bands > 1")
+    wanted = every.join(several, "row_id", "left_semi").select("row_id", *key)
+    sets = scratch.stage(shingle_sets(texts.join(wanted.hint("merge"), key), width))
+
+    shingles = sets.select("row_id", F.explode("shingles").alias("shingle"))
+    repeated = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    common = shingles.join(repeated, "shingle", "left_semi").groupBy("row_id").agg(
+        F.count("*").alias("common"))
+    sizes = sets.select("row_id", F.size("shingles").alias("n")).join(common, "row_id").filter(
+        F.col("common") * 100 >= F.col("n") * percent)
+    return scratch.stage(bands.join(sizes, "row_id")), sets
+
+
+def _open_groups(candidates: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int,
+                 scratch: Scratch) -> DataFrame:
     """Pairs (a, b) still to compare: sets and members of other groups that may link to them.
 
-    ``keys`` are the buckets of each set, ``grouped`` the groups found so far. Of
-    two groups that share a bucket, the sets of the smaller are tried on the larger.
+    Of two groups that share a bucket, the sets of the smaller are tried on the larger.
     """
-    sizes = grouped.groupBy("component").agg(F.count("*").alias("size"))
-    groups = grouped.join(sizes, "component").select(
-        F.col("node").alias("row_id"), F.col("component").alias("grp"), "size")
-    keys = keys.join(groups, "row_id", "left").select(
-        "row_id", "key", F.coalesce("grp", "row_id").alias("grp"),
-        F.coalesce("size", F.lit(1)).alias("size"))
-    mixed = keys.groupBy("key").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).filter(
-        "x != y").select("key")
-    keys = stage(keys.join(mixed, "key", "left_semi"), "mixed-buckets")
-    present = keys.select("key", F.col("grp").alias("other"), F.col("size").alias("other_size")
-                          ).distinct()
-    tries = keys.join(present, "key").filter(
-        F.struct("other_size", "other") > F.struct("size", "grp")).select(
-        "row_id", "other", "other_size").distinct()
-    tries = stage(tries, "tries")
-    single = tries.filter("other_size = 1").select(F.col("row_id").alias("a"),
-                                                   F.col("other").alias("b"))
-    tries = tries.filter("other_size > 1").select("row_id", "other")
-    members = groups.select(F.col("grp").alias("other"), F.col("row_id").alias("b")).join(
-        tries.select("other").distinct(), "other", "left_semi")
-    place = F.udf(_token_places, "array<int>")
-    union = (members.join(sets.select(F.col("row_id").alias("b"), "sketch"), "b")
-             .select("other", F.explode(place("sketch")).alias("token"))
-             .groupBy("other").agg(F.bitmap_construct_agg("token").alias("union")))
-    passed = (tries.join(sets.select("row_id", "sketch"), "row_id").join(union, "other")
-              .filter(_tokens_in_union("sketch", "union") >= least_common_tokens(percent)))
-    opened = passed.select(F.col("row_id").alias("a"), "other").join(members, "other")
-    return single.union(opened.select("a", "b"))
-
-
-def _token_places(sketch: bytes) -> list[int]:
-    """Bits of a sketch's tokens in a group's union."""
-    return [VALUES * i + t for i, t in enumerate(np.frombuffer(sketch, "<u2").tolist())]
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("members"))
+    groups = grouped.join(sizes, "component").withColumnRenamed("node", "row_id")
+    rows = candidates.join(groups, "row_id", "left").select(
+        "band", "row_id", "n", "common", F.coalesce("component", "row_id").alias("grp"),
+        F.coalesce("members", F.lit(1)).alias("members"))
+    mixed = rows.groupBy("band").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).filter(
+        "x != y").select("band")
+    rows = scratch.stage(rows.join(mixed, "band", "left_semi"))
+    # Of each group in a bucket: its sizes and the most shingles that any member has in common.
+    present = rows.groupBy("band", F.col("grp").alias("other")).agg(
+        F.max("members").alias("other_members"), F.min("n").alias("least_n"),
+        F.max("common").alias("most_common"))
+    shared = F.least("common", "most_common")
+    tries = scratch.stage(rows.join(present, "band").filter(
+        (F.struct("other_members", "other") > F.struct("members", "grp"))
+        & _reaches(shared, F.col("n"), F.greatest(F.col("least_n"), shared), percent))
+        .select("row_id", "other", "n").distinct())
+
+    members = rows.select(F.col("grp").alias("other"), F.col("row_id").alias("b"), F.col("n").alias(
+        "member_n")).distinct().join(tries.select("other").distinct(), "other", "left_semi")
+    members = scratch.stage(members)
+    union = members.join(sets.withColumnRenamed("row_id", "b"), "b").select(
+        "other", F.explode("shingles").alias("shingle")).distinct()
+    overlap = (tries.join(sets, "row_id").select("row_id", "other", F.explode("shingles").alias("shingle"))
+               .join(union, ["other", "shingle"]).groupBy("row_id", "other")
+               .agg(F.count("*").alias("overlap")))
+    shared = F.least("overlap", "member_n")
+    return tries.join(overlap, ["row_id", "other"]).join(members, "other").filter(
+        _reaches(shared, F.col("n"), F.col("member_n"), percent)).select(
+        F.col("row_id").alias("a"), "b")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: that of the least row id."""
-    row = free_name(docs, "row_id")
-    staged = stage_with_row_ids(docs, "rows", row)
-    groups = similar_groups(staged.select(F.col(row).alias("row_id"), "text"), width, percent)
-    copies = groups.filter(F.col("row_id") != F.col("group")).select(F.col("row_id").alias(row))
-    return staged.join(copies, row, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of similar ones, the first that was read."""
+    docs, key = identified(docs, "rows")
+    copies = similar_groups(docs, key, width, percent).filter(
+        F.col("row_id") != F.col("group")).select(*key)
+    return docs.join(copies.hint("merge"), key, "left_anti").drop(*key)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,9 +213,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``component_id`` is the smallest doc_id of the group.
     """
-    staged = stage_with_row_ids(table(spark, tables_dir, "documents").select("doc_id", "text"),
-                                "rows")
-    groups = stage(similar_groups(staged.select("row_id", "text"), 4, 85).join(
-        staged.select("row_id", "doc_id"), "row_id"), "groups")
+    docs, key = identified(table(spark, tables_dir, "documents"), "rows")
+    groups = similar_groups(docs, key, 4, 85).join(docs.select(*key, "doc_id"), key)
     least = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return groups.join(least, "group").select("doc_id", "n_shingles", "component_id")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.llm.byte_bpe import ByteBPE
-from cohortlake.llm.tables import stage_with_row_ids, table
+from cohortlake.llm.tables import share, stage_with_row_ids, table
 from cohortlake.llm.text_arrays import blocks
 
 CAPACITY = 2048
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     ``tokenizer_file`` is read on the driver.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = share(docs.sparkSession, f.read())
     rows = docs.select(F.col(id_column), F.coalesce(F.col(text), F.lit("")).alias("_text"))
 
     def encode(batches):

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortlake.llm.tables import table
+from cohortlake.llm.tables import share, table
 
 ROUNDS = 8
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
@@ -160,7 +160,10 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", replaced: str
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                ("length", pa.int32())]))
 
+    shared = share(docs.sparkSession, key)
+
     def replace(batches):
+        key = shared.value
         for batch in batches:
             column = batch.column(text)
             texts, found = column.to_pylist(), [[] for _ in range(len(column))]

@@ -24,8 +24,13 @@ def _let_local_workers_import(spark: SparkSession) -> None:
             filter(None, [_SOURCE_ROOT, os.environ.get("PYTHONPATH")]))
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def share(spark: SparkSession, value):
+    """``value`` as a broadcast variable for tasks that use this package."""
     _let_local_workers_import(spark)
+    return spark.sparkContext.broadcast(value)
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -45,6 +50,41 @@ def stage_with_row_ids(df: DataFrame, purpose: str, name: str = "row_id") -> Dat
     return stage(df.withColumn(name, F.monotonically_increasing_id()), purpose)
 
 
+def identified(df: DataFrame, purpose: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns that identify each row in every later scan, and their names.
+
+    Rows of a plain file scan are known by file and place in it; other rows are
+    staged first.
+    """
+    plan = df._jdf.queryExecution().analyzed().getClass().getSimpleName()
+    if plan != "LogicalRelation":
+        name = free_name(df, "row_key")
+        return stage_with_row_ids(df, purpose, name), [name]
+    file, place = free_name(df, "row_file"), free_name(df, "row_place")
+    return df.select("*", F.col("_metadata.file_path").alias(file),
+                     F.col("_metadata.row_index").alias(place)), [file, place]
+
+
+class Scratch:
+    """Staged rows that are deleted when a block of work is done: ``with Scratch(spark) as s``."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.root, self.count = spark, new_run_folder(spark, "scratch"), 0
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        root.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(root, True)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column in any letter case."""
     taken = {c.lower() for c in df.columns}

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortlake.llm.tables import table
+from cohortlake.llm.tables import share, table
 from cohortlake.llm.text_arrays import blocks
 
 MARK = "▁"
@@ -84,7 +84,7 @@ def count_pieces(words: list[str], endings: dict[str, float | None]) -> np.ndarr
 def count_tokens(docs: DataFrame, scores: dict[str, float], text: str = "text",
                  count: str = "n_tokens") -> DataFrame:
     """``docs`` with the number of tokens of each whole text in a column ``count``."""
-    shared = docs.sparkSession.sparkContext.broadcast(piece_endings(scores))
+    shared = share(docs.sparkSession, piece_endings(scores))
 
     def tally(batches):
         for batch in batches:
