@@ -23,6 +23,7 @@ from cohortlake.schemas import (
     MANIFEST_FIELDS, SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLES, VARIANT_COLUMNS, VARIANT_KEY,
     VARIANT_VALUE_COLUMNS, VARIANTS,
 )
+from cohortlake.session import stage
 
 
 def conform_to_schema(rows: DataFrame, schema: T.StructType, ingested_at: datetime) -> DataFrame:
@@ -69,8 +70,7 @@ class CuratedStore:
     def variants(self) -> DataFrame:
         if not _exists(self.spark, self.variants_path):
             return self.spark.createDataFrame([], VARIANTS)
-        return (self.spark.read.schema(VARIANTS).parquet(self.variants_path)
-                .select(*VARIANT_COLUMNS))
+        return read_partitioned_variants(self.spark, self.variants_path)
 
     def register_views(self, samples: str = "samples", variants: str = "variants") -> None:
         """Expose both tables to ``spark.sql`` under their names."""
@@ -86,13 +86,26 @@ class CuratedStore:
         (rows.select(*VARIANT_COLUMNS).hint("rebalance", "batch_id")
          .write.mode("append").partitionBy("batch_id").parquet(self.variants_path))
 
-    def seed(self, samples: DataFrame, variants: DataFrame) -> "CuratedStore":
+    def append_report(self, table: str, counts: DataFrame, run_time: datetime) -> None:
+        """Keep a load's counts of rows offered and inserted beside the tables."""
+        (counts.withColumn("loaded_at", F.lit(run_time).cast("timestamp"))
+         .write.mode("append").parquet(f"{self.root}/reports/{table}"))
+
+    def reports(self, table: str) -> DataFrame:
+        """Counts of all loads into ``table`` (samples or variants)."""
+        return self.spark.read.parquet(f"{self.root}/reports/{table}")
+
+    def seed(self, samples: DataFrame | None = None, variants: DataFrame | None = None
+             ) -> "CuratedStore":
         """Start an empty store from existing curated tables, rows kept exactly as stored."""
         if _exists(self.spark, self.samples_path) or _exists(self.spark, self.variants_path):
             raise ValueError(f"store at {self.root} already holds tables")
-        self.append_samples(samples.select(*[F.col(f.name).cast(f.dataType) for f in SAMPLES.fields]))
-        self.append_variants(variants.select(*[F.col(f.name).cast(f.dataType)
-                                               for f in VARIANTS.fields]))
+        if samples is not None:
+            self.append_samples(samples.select(*[F.col(f.name).cast(f.dataType)
+                                                 for f in SAMPLES.fields]))
+        if variants is not None:
+            self.append_variants(variants.select(*[F.col(f.name).cast(f.dataType)
+                                                   for f in VARIANTS.fields]))
         return self
 
 
@@ -153,19 +166,29 @@ def load_samples(store: CuratedStore, offered: DataFrame, run_time: datetime) ->
                       SAMPLE_KEY)
                 .groupBy("landing_dir").agg(F.count(F.lit(1)).alias("samples_inserted")))
     offered_n = offered.groupBy("landing_dir").agg(F.count(F.lit(1)).alias("sample_rows"))
-    return (offered_n.join(inserted, "landing_dir", "left")
-            .select("landing_dir", "sample_rows",
-                    F.coalesce("samples_inserted", F.lit(0).cast("bigint")).alias("samples_inserted")))
+    counts = stage(offered_n.join(inserted, "landing_dir", "left").select(
+        "landing_dir", "sample_rows",
+        F.coalesce("samples_inserted", F.lit(0).cast("bigint")).alias("samples_inserted")),
+        "load-counts")
+    store.append_report("samples", counts, run_time)
+    return counts
 
 
 def load_variants(store: CuratedStore, decoded: DataFrame, batches: list[str],
                   run_time: datetime) -> DataFrame:
-    """Append new variant keys of ``batches``; returns rows inserted per batch_id."""
+    """Append new variant keys of ``batches``; returns rows offered and inserted per batch_id."""
     new = new_variants(store.variants(), decoded, batches)
     store.append_variants(conform_to_schema(new, VARIANTS, run_time))
-    return (store.variants().filter(F.col("batch_id").isin(batches)
-                                    & (F.col("ingested_at") == F.lit(run_time)))
-            .groupBy("batch_id").agg(F.count(F.lit(1)).alias("variants_inserted")))
+    inserted = (store.variants().filter(F.col("batch_id").isin(batches)
+                                        & (F.col("ingested_at") == F.lit(run_time)))
+                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("variants_inserted")))
+    offered = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("variants_offered"))
+    counts = stage(offered.join(inserted, "batch_id", "left").select(
+        "batch_id", "variants_offered",
+        F.coalesce("variants_inserted", F.lit(0).cast("bigint")).alias("variants_inserted")),
+        "load-counts")
+    store.append_report("variants", counts, run_time)
+    return counts
 
 
 def merge_batch_layouts(stored: DataFrame, decoded: DataFrame) -> DataFrame:

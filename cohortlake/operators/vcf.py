@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions import blank, fraction, is_integer, strip, to_double, to_int, to_long
 from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.schemas import VCF_SUFFIX
-from cohortlake.session import scratch_root
+from cohortlake.session import scratch_root, stage
 
 LINE_ID = ["landing_dir", "file_name", "line_no"]
 FILE_ID = ["landing_dir", "file_name"]
@@ -282,8 +282,9 @@ def decode_vcf(lines: DataFrame) -> DataFrame:
     Nothing is deduplicated and non-PASS calls stay. Older layouts simply leave
     ccf, gnomad_af_popmax and mane_select NULL.
     """
-    parsed = parsed_lines(lines)
-    return decode_parsed(parsed, failed_file_ids(parsed))
+    parsed = stage(parsed_lines(lines).select(*LINE_ID, "good", "fatal", *VARIANT_OUT),
+                   "parsed-lines")
+    return decode_parsed(parsed, parsed.filter("fatal").select(*FILE_ID).distinct())
 
 
 def file_decode_counts(lines: DataFrame) -> DataFrame:

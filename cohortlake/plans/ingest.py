@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from cohortlake.operators import landing as L
 from cohortlake.operators import manifest as M
 from cohortlake.operators import vcf as V
+from cohortlake.operators.audit import enforce_quality_gate, quality_checks
 from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.operators.store import CuratedStore, load_samples, load_variants
-from cohortlake.session import scratch_root
+from cohortlake.session import scratch_root, stage
 from cohortlake.sources import landing_directories, list_landing_zone, read_manifests, scan_vcf_files
 
 SUMMARY_COLUMNS = ["landing_dir", "sample_rows", "samples_inserted", "files_found",
@@ -85,13 +86,15 @@ def _in_dirs(df: DataFrame, dirs: list[str]) -> DataFrame:
     return df.filter(F.col("landing_dir").isin(dirs))
 
 
-def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None = None
-           ) -> IngestReport:
+def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None = None,
+           gate: bool = False) -> IngestReport:
     """Clean and load samples, gate and decode VCF files, load variants, report.
 
     Orphan files (no manifest row for their sample in their directory) are never
-    opened; a failed file adds nothing; neither fails the run. Re-running with
-    the same inputs inserts nothing and reports the same other counts.
+    decoded; a failed file adds nothing; neither fails the run. Re-running with
+    the same inputs inserts nothing and reports the same other counts. With
+    ``gate``, the run ends in ``QualityGateError`` when the loaded tables fail a
+    critical check; what was loaded stays for inspection.
     """
     run_time = run_time or datetime.now(timezone.utc)
     dirs = inputs.directories
@@ -104,7 +107,7 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
     gated = L.files_with_manifest(inventory, clean)
     lines = _in_dirs(inputs.lines, dirs).join(
         broadcast_if_small(gated.select(*V.FILE_ID)), V.FILE_ID, "left_semi")
-    parsed = V.parsed_lines(lines)
+    parsed = stage(V.parsed_lines(lines), "parsed-lines")
     status = V.file_status(parsed).checkpoint()
     failed = status.filter("failed")
     decoded = V.decode_parsed(parsed, failed)
@@ -112,6 +115,9 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
     sample_counts = load_samples(store, clean, run_time)
     variant_counts = load_variants(store, decoded, dirs, run_time)
 
+    if gate:
+        enforce_quality_gate(quality_checks(store.samples(), store.variants()))
+
     orphans = L.orphan_files(inventory, clean)
     zero = F.lit(0).cast("bigint")
     per_dir = {
@@ -152,15 +158,15 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
 
 
 def ingest_batch(spark: SparkSession, landing_root: str, store: CuratedStore, landing_dir: str,
-                 run_time: datetime | None = None) -> IngestReport:
+                 run_time: datetime | None = None, gate: bool = False) -> IngestReport:
     """Ingest one landing directory read from files; fails before any write without a manifest."""
-    return ingest(from_landing_zone(spark, landing_root, [landing_dir]), store, run_time)
+    return ingest(from_landing_zone(spark, landing_root, [landing_dir]), store, run_time, gate)
 
 
 def ingest_landing_zone(spark: SparkSession, landing_root: str, store: CuratedStore,
-                        run_time: datetime | None = None) -> IngestReport:
+                        run_time: datetime | None = None, gate: bool = False) -> IngestReport:
     """Ingest every landing directory holding a manifest, as if in name order."""
-    return ingest(from_landing_zone(spark, landing_root), store, run_time)
+    return ingest(from_landing_zone(spark, landing_root), store, run_time, gate)
 
 
 def append_ingestion_log(report: IngestReport, log_path: str) -> DataFrame:

@@ -59,12 +59,25 @@ def seeded_store(spark: SparkSession, tables_dir: str, purpose: str) -> S.Curate
                       table(spark, tables_dir, "curated_variants"))
 
 
-_INGESTED: dict[tuple[str, str], tuple[S.CuratedStore, I.IngestReport]] = {}
+INPUTS = ["manifest_rows", "vcf_lines", "landing_files", "curated_samples", "curated_variants"]
+
+
+def _versions(spark: SparkSession, tables_dir: str) -> tuple:
+    """Size and time of each input table, which change when the table does."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        found.append((status.getLen(), status.getModificationTime()))
+    return tuple(found)
+
+
+_INGESTED: dict[tuple, tuple[S.CuratedStore, I.IngestReport]] = {}
 
 
 def ingested(spark: SparkSession, tables_dir: str) -> tuple[S.CuratedStore, I.IngestReport]:
-    """The store after ingesting every landing directory, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """The store after ingesting every landing directory, built once per session and state of the folder."""
+    key = (spark.sparkContext.applicationId, tables_dir, _versions(spark, tables_dir))
     if key not in _INGESTED:
         store = seeded_store(spark, tables_dir, "store")
         _INGESTED[key] = (store, I.ingest(landing_inputs(spark, tables_dir), store))
@@ -246,7 +259,8 @@ def ignored_corrections(spark, tables_dir):
 
 def load_samples(spark, tables_dir):
     """The samples table after loading every directory's clean manifest into the earlier one."""
-    store = seeded_store(spark, tables_dir, "load-samples")
+    store = S.CuratedStore(spark, new_run_folder(spark, "load-samples")).seed(
+        samples=table(spark, tables_dir, "curated_samples"))
     S.load_samples(store, M.clean_manifest(raw_manifest(spark, tables_dir)),
                    datetime.now(timezone.utc))
     return store.samples()
@@ -254,7 +268,8 @@ def load_samples(spark, tables_dir):
 
 def load_variants(spark, tables_dir):
     """The variants table after loading the gated decoded rows into the earlier one."""
-    store = seeded_store(spark, tables_dir, "load-variants")
+    store = S.CuratedStore(spark, new_run_folder(spark, "load-variants")).seed(
+        variants=table(spark, tables_dir, "curated_variants"))
     batches = sorted(r[0] for r in table(spark, tables_dir, "landing_files")
                      .select("landing_dir").distinct().collect())
     S.load_variants(store, gated_decoded(spark, tables_dir), batches, datetime.now(timezone.utc))
@@ -337,9 +352,14 @@ def researcher_view(spark, tables_dir):
 DATE_SHIFT_SECRET_CONF = "spark.cohortlake.dateShiftSecret"
 
 
-def shift_collection_dates(spark, tables_dir):
-    """Per-patient date shifts keyed by the secret in ``spark.cohortlake.dateShiftSecret``."""
-    secret = spark.conf.get(DATE_SHIFT_SECRET_CONF, "cohortlake-demo-secret")
+def shift_collection_dates(spark, tables_dir, secret: str | None = None):
+    """Per-patient date shifts keyed by ``secret`` or ``spark.cohortlake.dateShiftSecret``.
+
+    Whoever knows the secret can undo the shifts, so there is no default.
+    """
+    secret = secret or spark.conf.get(DATE_SHIFT_SECRET_CONF, None)
+    if not secret:
+        raise ValueError(f"set {DATE_SHIFT_SECRET_CONF} to a secret of your own")
     return C.shift_collection_dates(curated(spark, tables_dir)[0], secret)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the scratch root for one job run."""
     return f"{scratch_root(spark)}/cohortlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the scratch root and read back.
+
+    What is costly or may differ between two scans happens once; later steps read
+    the stored rows, also after an executor is lost.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
