@@ -122,6 +122,7 @@ def similar_groups(texts: DataFrame, key: list[str], width: int = 5, percent: in
     given to each row here, that links lead to; texts without words, or null, link
     to nothing.
     """
+    texts = texts.select(*key, "text")
     every = stage_with_row_ids(shingle_bands(texts, key, width), "shingle-bands")
     with Scratch(texts.sparkSession) as scratch:
         first = scratch.stage(every.filter("n_shingles > 0").groupBy("digest").agg(
@@ -184,7 +185,10 @@ def _open_groups(candidates: DataFrame, grouped: DataFrame, sets: DataFrame, per
     tries = scratch.stage(rows.join(present, "band").filter(
         (F.struct("other_members", "other") > F.struct("members", "grp"))
         & _reaches(shared, F.col("n"), F.greatest(F.col("least_n"), shared), percent))
-        .select("row_id", "other", "n").distinct())
+        .select("row_id", "other", "n", "other_members").distinct())
+    single = tries.filter("other_members = 1").select(F.col("row_id").alias("a"),
+                                                      F.col("other").alias("b"))
+    tries = tries.filter("other_members > 1").drop("other_members")
 
     members = rows.select(F.col("grp").alias("other"), F.col("row_id").alias("b"), F.col("n").alias(
         "member_n")).distinct().join(tries.select("other").distinct(), "other", "left_semi")
@@ -195,9 +199,9 @@ def _open_groups(candidates: DataFrame, grouped: DataFrame, sets: DataFrame, per
                .join(union, ["other", "shingle"]).groupBy("row_id", "other")
                .agg(F.count("*").alias("overlap")))
     shared = F.least("overlap", "member_n")
-    return tries.join(overlap, ["row_id", "other"]).join(members, "other").filter(
-        _reaches(shared, F.col("n"), F.col("member_n"), percent)).select(
-        F.col("row_id").alias("a"), "b")
+    opened = tries.join(overlap, ["row_id", "other"]).join(members, "other").filter(
+        _reaches(shared, F.col("n"), F.col("member_n"), percent))
+    return single.union(opened.select(F.col("row_id").alias("a"), "b"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
