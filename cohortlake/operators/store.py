@@ -128,8 +128,8 @@ def new_samples(existing: DataFrame, offered: DataFrame) -> DataFrame:
 def first_offer_per_variant(decoded: DataFrame) -> DataFrame:
     """Decoded rows, one per variant key: smallest file name, then smallest line number.
 
-    A hash aggregate with a map-side partial step: a key repeated on many lines
-    never gathers in one task. ``n_lines`` counts the rows carrying the key.
+    Aggregated before and after the shuffle: a key repeated on many lines sends one
+    row per task. ``n_lines`` counts the rows carrying the key.
     """
     rest = [c for c in VARIANT_VALUE_COLUMNS if c not in VARIANT_KEY]
     agg = (decoded.groupBy(*VARIANT_KEY)
