@@ -175,11 +175,11 @@ def score_completeness(raw: DataFrame) -> DataFrame:
 
 
 def _best_per_key(cleaned: DataFrame) -> DataFrame:
-    """One row per (landing_dir, sample_id, batch_id), chosen without a sort per group.
+    """One row per (landing_dir, sample_id, batch_id), chosen by an aggregate.
 
     The order (most complete, then no '%' in the raw purity, then earliest row)
-    is encoded as a struct and reduced with ``min``. That is a hash-partitioned
-    aggregate with a map-side partial step, so a key holding a large share of
+    is encoded as a struct and reduced with ``min``. That is
+    aggregated before and after the shuffle, so a key holding a large share of
     the rows (all blank-id rows of a batch, say) never lands whole in one task.
     """
     rest = [c for c in MANIFEST_FIELDS if c not in ("sample_id", "batch_id")]
