@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.operators.store import first_offer_per_variant
 from cohortlake.schemas import VARIANT_KEY
 
@@ -32,6 +33,8 @@ def ignored_corrections(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """
     offered = first_offer_per_variant(decoded).select(
         *VARIANT_KEY, *[F.col(c).alias("new_" + c) for c in COMPARED_COLUMNS])
+    batches = broadcast_if_small(decoded.select("batch_id").distinct())
+    stored = stored.join(batches, "batch_id", "left_semi")
     j = offered.join(stored.select(*VARIANT_KEY, *COMPARED_COLUMNS), VARIANT_KEY)
     diffs = F.array(*[F.when(~F.col("new_" + c).eqNullSafe(F.col(c)), F.lit(c))
                       for c in COMPARED_COLUMNS])

@@ -7,10 +7,11 @@ unless a tie-breaker is stated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.schemas import SAMPLE_KEY, VARIANT_KEY
+from cohortlake.session import stage
 
 PASS = "PASS"
 
@@ -133,21 +134,127 @@ def gene_by_tissue_counts(samples: DataFrame, variants: DataFrame) -> DataFrame:
 def recurrent_variants(variants: DataFrame) -> DataFrame:
     """Passing sites (chrom, pos, ref, alt) carried by at least two distinct samples.
 
-    Counts come from (site, sample) pre-aggregates and the gene list from
-    distinct (site, gene) pairs, so a hotspot seen in many samples never
-    builds a per-site list longer than its distinct genes.
+    Rows are reduced to one per site and sample first, so a hotspot seen in many
+    samples sends counts and its few distinct genes, not its rows.
     """
     site = ["chrom", "pos", "ref", "alt"]
-    v = variants.filter(F.col("filter") == PASS)
-    counts = (v.groupBy(*site, "sample_id").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy(*site).agg(F.count(F.lit(1)).alias("n_samples"),
-                                  F.sum("n").alias("n_variants"))
-              .filter(F.col("n_samples") >= 2))
-    genes = (v.filter(F.col("gene").isNotNull()).select(*site, "gene").distinct()
-             .groupBy(*site).agg(F.array_sort(F.collect_list("gene")).alias("genes")))
-    return (counts.join(genes, site, "left")
-            .select(*site, "n_samples", "n_variants",
-                    F.coalesce("genes", F.array().cast("array<string>")).alias("genes")))
+    return (variants.filter(F.col("filter") == PASS)
+            .groupBy(*site, "sample_id").agg(F.count(F.lit(1)).alias("n"),
+                                             F.collect_set("gene").alias("genes"))
+            .groupBy(*site).agg(F.count(F.lit(1)).alias("n_samples"),
+                                F.sum("n").alias("n_variants"), _distinct_values("genes"))
+            .filter(F.col("n_samples") >= 2))
+
+
+def _distinct_values(sets: str) -> Column:
+    """The values of a group's arrays, each once and in order, under the arrays' name."""
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort(sets))))).alias(sets)
+
+
+def _bare_chrom() -> Column:
+    """The chromosome without a leading ``chr``, which only some callers write."""
+    return F.regexp_replace("chrom", "^chr", "")
+
+
+def hotspot_recurrence(samples: DataFrame, variants: DataFrame) -> DataFrame:
+    """Sites flagged as hotspots, with the samples and tissues whose passing variants hit them.
+
+    A site counts when one row flags it; all its rows are counted then. Chromosomes are
+    compared and returned in their ``chr`` form.
+    """
+    site = ["chrom", "pos", "ref", "alt"]
+    v = variants.filter(F.col("filter") == PASS).select(
+        *SAMPLE_KEY, F.concat(F.lit("chr"), _bare_chrom()).alias("chrom"), *site[1:], "hotspot")
+    return (v.join(samples.select(*SAMPLE_KEY, "tissue"), SAMPLE_KEY)
+            .groupBy(*site, "sample_id").agg(F.bool_or("hotspot").alias("flagged"),
+                                             F.collect_set("tissue").alias("tissues"))
+            .groupBy(*site).agg(F.count(F.lit(1)).alias("n_samples"),
+                                F.count_if("flagged").alias("n_flagged_samples"),
+                                _distinct_values("tissues"))
+            .filter(F.col("n_flagged_samples") > 0))
+
+
+def vaf_distribution_by_gene(variants: DataFrame) -> DataFrame:
+    """Per gene, quantiles of the passing allele fractions, to tell clonal from subclonal drivers.
+
+    Quantiles are exact, interpolated between neighbours. The aggregate keeps a count per
+    distinct fraction, so it stays small however many variants a gene has.
+    """
+    shares = [0.10, 0.25, 0.50, 0.75, 0.90]
+    groups = variants.filter(F.col("filter") == PASS).groupBy("gene").agg(
+        F.count("vaf").alias("n_vaf"),
+        F.percentile(F.col("vaf").cast("double"), F.array(*map(F.lit, shares))).alias("q"))
+    return groups.select("gene", "n_vaf", *[F.get("q", F.lit(i)).alias(f"vaf_p{round(100 * p)}")
+                                            for i, p in enumerate(shares)])
+
+
+def resequencing_concordance(variants: DataFrame) -> DataFrame:
+    """For each pair of batches of a re-sequenced sample, how many passing sites they share.
+
+    A low concordance points at a swapped or mislabelled tube. Sites are reduced to
+    counts per set of batches that found them before any pair is formed.
+    """
+    found = (variants.filter(F.col("filter") == PASS)
+             .groupBy("sample_id", _bare_chrom().alias("chrom"), "pos", "ref", "alt")
+             .agg(F.array_sort(F.collect_set("batch_id")).alias("batches"))
+             .groupBy("sample_id", "batches").agg(F.count(F.lit(1)).alias("n")))
+    found = stage(found, "sites-per-batches")
+    sizes = (found.select("sample_id", F.explode("batches").alias("batch"), "n")
+             .groupBy("sample_id", "batch").agg(F.sum("n").alias("n")))
+    shared = (found.select("sample_id", F.explode("batches").alias("batch_a"), "batches", "n")
+              .select("sample_id", "batch_a", F.explode("batches").alias("batch_b"), "n")
+              .filter("batch_a < batch_b")
+              .groupBy("sample_id", "batch_a", "batch_b").agg(F.sum("n").alias("n_shared")))
+    a = sizes.select("sample_id", F.col("batch").alias("batch_a"), F.col("n").alias("n_a"))
+    b = sizes.select("sample_id", F.col("batch").alias("batch_b"), F.col("n").alias("n_b"))
+    pairs = a.join(b, "sample_id").filter("batch_a < batch_b").join(
+        shared, ["sample_id", "batch_a", "batch_b"], "left")
+    n_shared = F.coalesce("n_shared", F.lit(0).cast("bigint"))
+    return pairs.select("sample_id", "batch_a", "batch_b", "n_a", "n_b", n_shared.alias("n_shared"),
+                        (n_shared / (F.col("n_a") + F.col("n_b") - n_shared)).alias("concordance"))
+
+
+def sample_mutation_burden(samples: DataFrame, variants: DataFrame, regions: DataFrame
+                           ) -> DataFrame:
+    """Passing variants per million callable bases of each sample, and whether that is extreme.
+
+    ``regions`` (sample_id, batch_id, chrom, start_pos, end_pos) cover the positions
+    start_pos + 1 to end_pos, each counted once however many regions overlap. The burden is
+    NULL without regions or without any variant row, passing or not. Hypermutated samples
+    lie more than 1.5 interquartile ranges above the cohort's upper quartile.
+
+    Regions and variants of a chromosome are read in order of position: a variant is covered
+    when a region that began before it reaches it, so no variant is paired with regions.
+    """
+    place = [*SAMPLE_KEY, "chrom"]
+    begin = regions.filter("start_pos < end_pos").select(
+        *SAMPLE_KEY, _bare_chrom().alias("chrom"), F.col("start_pos").alias("at"), "end_pos",
+        F.lit(None).cast("bigint").alias("n"))
+    calls = (variants.groupBy(*SAMPLE_KEY, _bare_chrom().alias("chrom"), (F.col("pos") - 1).alias("at"))
+             .agg(F.count_if(F.col("filter") == PASS).alias("n")))
+    in_order = Window.partitionBy(*place).orderBy("at")
+    reached = F.max("end_pos").over(in_order)  # by regions that begin here or earlier
+    before = F.max("end_pos").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = begin.unionByName(calls, allowMissingColumns=True).select(
+        *SAMPLE_KEY, "n",
+        F.when(F.col("n").isNull(), F.greatest(
+            F.lit(0), F.col("end_pos") - F.greatest("at", before))).alias("bases"),
+        F.when(reached > F.col("at"), F.col("n")).alias("covered"))
+    zero = F.lit(0).cast("bigint")
+    totals = rows.groupBy(*SAMPLE_KEY).agg(F.sum("bases").alias("bases"), F.count("n").alias("calls"),
+                                           F.sum("covered").alias("covered"))
+    burden = F.when((F.col("callable_bases") > 0) & (F.col("calls") > 0),
+                    F.col("n_pass") * 1e6 / F.col("callable_bases"))
+    per_sample = stage(samples.select(*SAMPLE_KEY).join(totals, SAMPLE_KEY, "left").select(
+        *SAMPLE_KEY, F.coalesce("bases", zero).alias("callable_bases"),
+        F.coalesce("covered", zero).alias("n_pass"), "calls").withColumn("burden", burden)
+        .drop("calls"), "burdens")
+    quartile = F.percentile("burden", F.array(F.lit(0.25), F.lit(0.75)))
+    q1, q3 = F.get("q", F.lit(0)), F.get("q", F.lit(1))
+    limit = per_sample.agg(quartile.alias("q")).select(
+        (q3 + 1.5 * (q3 - q1)).alias("cohort_threshold"))
+    return per_sample.crossJoin(limit).withColumn(
+        "hypermutated", F.col("burden") > F.col("cohort_threshold"))
 
 
 def variants_per_sample(samples: DataFrame, variants: DataFrame) -> DataFrame:

@@ -43,6 +43,20 @@ def samples_without_vcf(inventory: DataFrame, clean: DataFrame) -> DataFrame:
     return _manifest_ids(clean).join(delivered, ["landing_dir", "sample_id"], "left_anti")
 
 
+def late_arrivals(inventory: DataFrame) -> DataFrame:
+    """Files that arrived after the month their directory ``batch_YYYY_MM`` is named for.
+
+    ``delay_days`` counts from the last day of that month to the date of arrival, in UTC.
+    Directories with other names belong to no month and are left out.
+    """
+    month = F.regexp_extract("landing_dir", r"^batch_([0-9]{4}_(?:0[1-9]|1[0-2]))\z", 1)
+    last_day = F.last_day(F.concat(F.replace(month, F.lit("_"), F.lit("-")), F.lit("-01")).try_cast("date"))
+    arrival = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    return (inventory.select(*FILE_ID, "sample_id", "arrived_at",
+                             F.date_diff(arrival, last_day).alias("delay_days"))
+            .filter("delay_days > 0"))
+
+
 def batch_id_mismatches(clean: DataFrame, inventory: DataFrame) -> DataFrame:
     """Manifest samples whose batch id is not their directory's name, and whether a file exists.
 

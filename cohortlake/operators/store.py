@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlake.operators.vcf import CSQ_FIELDS, consequence_entries
 from cohortlake.schemas import (
     MANIFEST_FIELDS, SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLES, VARIANT_COLUMNS, VARIANT_KEY,
     VARIANT_VALUE_COLUMNS, VARIANTS,
@@ -148,8 +149,8 @@ def stored_variant_keys(existing: DataFrame, batches: list[str] | None) -> DataF
 
 def new_variants(existing: DataFrame, decoded: DataFrame, batches: list[str] | None) -> DataFrame:
     """First-offered decoded rows whose six-column key is not stored."""
-    return first_offer_per_variant(decoded).join(
-        stored_variant_keys(existing, batches), VARIANT_KEY, "left_anti")
+    return first_offer_per_variant(decoded.join(
+        stored_variant_keys(existing, batches), VARIANT_KEY, "left_anti"))
 
 
 def load_samples(store: CuratedStore, offered: DataFrame, run_time: datetime) -> DataFrame:
@@ -191,6 +192,20 @@ def load_variants(store: CuratedStore, decoded: DataFrame, batches: list[str],
     return counts
 
 
+def variant_consequences(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Every annotated consequence of every variant after a load of ``offered`` into ``stored``.
+
+    Variants that touch several genes or transcripts have an entry for each. Stored variants
+    keep the one entry their columns hold; new ones have all entries of the line that is loaded.
+    """
+    kept = (offered.join(stored.select(*VARIANT_KEY), VARIANT_KEY, "left_anti").groupBy(*VARIANT_KEY)
+            .agg(F.min(F.struct("file_name", "line_no", "filter", "vaf", "csq")).alias("r"))
+            .select(*VARIANT_KEY, "r.filter", "r.vaf", "r.csq"))
+    columns = [*VARIANT_KEY, "entry_no", *CSQ_FIELDS, "filter", "vaf"]
+    first = stored.filter(F.coalesce(*CSQ_FIELDS).isNotNull()).withColumn("entry_no", F.lit(1))
+    return first.select(*columns).unionByName(consequence_entries(kept).select(*columns))
+
+
 def merge_batch_layouts(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored and freshly decoded variants in one 26-column layout, tagged by origin.
 

@@ -287,6 +287,34 @@ def decode_vcf(lines: DataFrame) -> DataFrame:
     return decode_parsed(parsed, parsed.filter("fatal").select(*FILE_ID).distinct())
 
 
+def annotated_variants(lines: DataFrame) -> DataFrame:
+    """Variant rows of all files that do not fail, each with its whole CSQ text.
+
+    Where a line repeats the key, the last CSQ counts; without one, ``csq`` is NULL.
+    """
+    csq = F.get(F.reverse(F.filter("info", lambda e: e["k"] == "CSQ")), F.lit(0))["v"]
+    parsed = stage(parsed_lines(lines).select(
+        *LINE_ID, "good", "fatal", "chrom", "pos", "ref", "alt", "filter", "vaf", csq.alias("csq")),
+        "annotated-lines")
+    failed = broadcast_if_small(parsed.filter("fatal").select(*FILE_ID).distinct())
+    return parsed.filter("good").join(failed, FILE_ID, "left_anti").select(
+        *LINE_ID, sample_of(F.col("file_name")).alias("sample_id"),
+        F.col("landing_dir").alias("batch_id"), "chrom", "pos", "ref", "alt", "filter", "vaf", "csq")
+
+
+def consequence_entries(variants: DataFrame) -> DataFrame:
+    """``variants`` with a row per entry of ``csq``: entry_no from 1, and the entry's fields.
+
+    Entries are separated by commas. One without any field gives no row but keeps its number.
+    """
+    parts = F.split("entry", "[|]", -1)
+    rest = [c for c in variants.columns if c != "csq"]
+    return (variants.select(*rest, F.posexplode(F.split("csq", ",", -1)).alias("at", "entry"))
+            .select(*rest, (F.col("at") + 1).alias("entry_no"),
+                    *[blank(F.get(parts, F.lit(i))).alias(c) for i, c in enumerate(CSQ_FIELDS)])
+            .filter(F.coalesce(*CSQ_FIELDS).isNotNull()))
+
+
 def file_decode_counts(lines: DataFrame) -> DataFrame:
     """Per file: data lines, malformed lines, decoded variants, and whole-file failure."""
     st = file_status(parsed_lines(lines))

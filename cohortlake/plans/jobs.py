@@ -6,6 +6,7 @@ The folder holds Parquet tables of raw landing data and of an earlier store:
 * ``vcf_lines`` — raw VCF text lines (landing_dir, file_name, line_no, line)
 * ``landing_files`` — the landing zone listing (landing_dir, file_name, size, arrival)
 * ``curated_samples``, ``curated_variants`` — the store as an earlier load left it
+* ``callable_regions`` — regions of each sample read deeply enough to call variants
 
 Jobs that answer cohort questions first run a full ingest of every landing
 directory into a new store seeded from the earlier one; that store is built
@@ -23,9 +24,11 @@ from cohortlake.operators import audit as A
 from cohortlake.operators import cohort as C
 from cohortlake.operators import landing as L
 from cohortlake.operators import manifest as M
+from cohortlake.operators import privacy as P
 from cohortlake.operators import store as S
 from cohortlake.operators import vcf as V
 from cohortlake.plans import ingest as I
+from cohortlake.plans.publish import publish_checked
 from cohortlake.schemas import SAMPLES
 from cohortlake.session import new_run_folder
 from cohortlake.sources import read_for_parsing, read_table
@@ -89,12 +92,16 @@ def curated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return store.samples(), store.variants()
 
 
-def gated_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded rows of the files a load would take: those with a manifest row."""
+def gated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the files a load would take: those with a manifest row."""
     clean = M.clean_manifest(raw_manifest(spark, tables_dir))
     gated = L.files_with_manifest(inventory(spark, tables_dir), clean)
-    lines = vcf_lines(spark, tables_dir).join(gated.select(*V.FILE_ID), V.FILE_ID, "left_semi")
-    return V.decode_vcf(lines)
+    return vcf_lines(spark, tables_dir).join(gated.select(*V.FILE_ID), V.FILE_ID, "left_semi")
+
+
+def gated_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded rows of the files a load would take."""
+    return V.decode_vcf(gated_lines(spark, tables_dir))
 
 
 # --- manifest cleaning -------------------------------------------------------------
@@ -228,6 +235,10 @@ def samples_without_vcf(spark, tables_dir):
                                  M.clean_manifest(raw_manifest(spark, tables_dir)))
 
 
+def late_arrivals(spark, tables_dir):
+    return L.late_arrivals(inventory(spark, tables_dir))
+
+
 def batch_id_mismatches(spark, tables_dir):
     return L.batch_id_mismatches(M.clean_manifest(raw_manifest(spark, tables_dir)),
                                  inventory(spark, tables_dir))
@@ -291,6 +302,14 @@ def ingestion_log(spark, tables_dir):
     return log
 
 
+def publish_checked_batches(spark, tables_dir):
+    """Which landing directories pass the checks and are added to the published store."""
+    inputs = landing_inputs(spark, tables_dir)
+    return publish_checked(seeded_store(spark, tables_dir, "published"),
+                           M.clean_manifest(inputs.manifests), gated_decoded(spark, tables_dir),
+                           inputs.directories, datetime.now(timezone.utc))
+
+
 # --- cohort queries on the curated tables -------------------------------------------
 
 def variants_with_samples(spark, tables_dir):
@@ -333,6 +352,28 @@ def recurrent_variants(spark, tables_dir):
     return C.recurrent_variants(curated(spark, tables_dir)[1])
 
 
+def hotspot_recurrence(spark, tables_dir):
+    return C.hotspot_recurrence(*curated(spark, tables_dir))
+
+
+def vaf_distribution_by_gene(spark, tables_dir):
+    return C.vaf_distribution_by_gene(curated(spark, tables_dir)[1])
+
+
+def resequencing_concordance(spark, tables_dir):
+    return C.resequencing_concordance(curated(spark, tables_dir)[1])
+
+
+def sample_mutation_burden(spark, tables_dir):
+    return C.sample_mutation_burden(*curated(spark, tables_dir),
+                                    table(spark, tables_dir, "callable_regions"))
+
+
+def variant_consequences(spark, tables_dir):
+    return S.variant_consequences(table(spark, tables_dir, "curated_variants"),
+                                  V.annotated_variants(gated_lines(spark, tables_dir)))
+
+
 def variants_per_sample(spark, tables_dir):
     return C.variants_per_sample(*curated(spark, tables_dir))
 
@@ -345,6 +386,14 @@ def sex_discordance(spark, tables_dir):
     return C.sex_discordance(curated(spark, tables_dir)[0])
 
 
+def reidentification_risk(spark, tables_dir):
+    return P.reidentification_risk(curated(spark, tables_dir)[0])
+
+
+def scrub_notes(spark, tables_dir):
+    return P.scrub_notes(curated(spark, tables_dir)[0])
+
+
 def researcher_view(spark, tables_dir):
     return C.researcher_view(curated(spark, tables_dir)[0])
 
