@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TABLES = ["manifest_rows", "vcf_lines", "landing_files", "curated_samples", "curated_variants"]
+TABLES = ["manifest_rows", "vcf_lines", "landing_files", "curated_samples", "curated_variants",
+          "documents"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
