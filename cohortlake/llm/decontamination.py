@@ -167,12 +167,12 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", found: str
 
     ``items`` has item_id, question and answer. It is indexed in parts of about
     ITEMS_PER_INDEX items, each small enough to broadcast, and every document is
-    held against each part in turn.
+    held against each part in turn. ``found`` takes the place of any column so named.
     """
     items = items.select("item_id", "question", "answer").filter("item_id IS NOT NULL").distinct()
     parts = items.count() // ITEMS_PER_INDEX + 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(parts))
-    docs = docs.withColumn(found, F.array().cast("array<long>"))
+    docs = docs.drop(found).withColumn(found, F.array().cast("array<long>"))
     for k in range(parts):
         index = ItemIndex.build(items.filter(part == k).orderBy("item_id").collect())
         if index.items:
@@ -213,7 +213,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no item of ``benchmark`` (item_id, text)."""
     found = free_name(docs, "items")
     return find_items(docs, split_answers(benchmark), found=found).filter(
-        F.size(found) == 0).select(*docs.columns)
+        F.size(found) == 0).drop(found)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,19 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 _INDEX_COLUMNS = "digest STRING, keep_id BIGINT, keep_row BIGINT, group_size BIGINT"
 
 
+# What ``exact_duplicates`` returns, in DuckDB's SQL over the table of documents.
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents)
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       row_number() OVER best = 1 AS kept, text_sha256
+FROM texts WINDOW best AS (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id)
+"""
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256, in lower-case hex, of the text in UTF-8 without white space; null is empty."""
     bare = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), WHITE_SPACE,

@@ -139,7 +139,11 @@ def score_texts(model: LanguageModel, texts: list[str], evidence: int = 300
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                       language: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``docs`` with the columns ``language`` and ``score`` added; reads whole texts."""
+    """``docs`` with the columns ``language`` and ``score``, in place of any so named.
+
+    Whole texts are read.
+    """
+    docs = docs.drop(language, score)
     shared = share(docs.sparkSession, model)
 
     def predict(batches):
@@ -168,8 +172,8 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
     found = identify_language(docs, fit_language_model(docs), language=lang, score=score)
-    return found.filter((F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)).select(
-        *docs.columns)
+    return found.filter((F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)).drop(
+        lang, score)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

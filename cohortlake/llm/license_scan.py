@@ -35,6 +35,20 @@ SENTENCES = {
     "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU "
                         "General Public License as published by the Free Software Foundation, "
                         "either version 3 of the License, or (at your option) any later version",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General "
+                 "Public License as published by the Free Software Foundation",
+    "version-2-or-later": "either version 2 of the License, or (at your option) any later version",
+    "agpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU "
+                         "Affero General Public License as published by the Free Software "
+                         "Foundation, either version 3 of the License, or (at your option) any "
+                         "later version",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose "
+                 "with or without fee is hereby granted, provided that the above copyright notice "
+                 "and this permission notice appear in all copies",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including "
+                  "commercial applications, and to alter it and redistribute it freely, subject to "
+                  "the following restrictions",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
     "cc-by-notice": "Licensed under CC BY 4.0",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0",
@@ -56,6 +70,11 @@ RULES = [
     ("Apache-2.0", ["apache-notice-2", "apache-comply"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-3.0-or-later", ["gpl-redistribute"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute"]),
+    ("ISC", ["isc-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
@@ -86,6 +105,7 @@ def scan_licenses(docs: DataFrame, text: str = "text",
 
     Of two rules that start with the same sentences, both may hold. Texts that are
     null or name no licence get empty lists. ``sentences`` must contain a clue word.
+    The two columns take the place of any so named.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*[F.lit(x) for i, s in sentences.items() for x in (normalise(s), i)])

@@ -154,7 +154,9 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", replaced: str
     """``docs`` with personal data in ``text`` replaced, and a column saying where.
 
     ``key`` (at least 16 bytes, kept secret) decides the pseudonyms. Null texts stay null.
+    The column ``replaced`` takes the place of any so named.
     """
+    docs = docs.drop(replaced)
     if len(key) < 16:
         raise ValueError("the key must have at least 16 bytes")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),

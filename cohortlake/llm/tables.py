@@ -57,7 +57,7 @@ def identified(df: DataFrame, purpose: str) -> tuple[DataFrame, list[str]]:
     staged first.
     """
     plan = df._jdf.queryExecution().analyzed().getClass().getSimpleName()
-    if plan != "LogicalRelation":
+    if plan != "LogicalRelation" or "_metadata" in map(str.lower, df.columns):
         name = free_name(df, "row_key")
         return stage_with_row_ids(df, purpose, name), [name]
     file, place = free_name(df, "row_file"), free_name(df, "row_place")

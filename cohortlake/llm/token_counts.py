@@ -83,7 +83,11 @@ def count_pieces(words: list[str], endings: dict[str, float | None]) -> np.ndarr
 
 def count_tokens(docs: DataFrame, scores: dict[str, float], text: str = "text",
                  count: str = "n_tokens") -> DataFrame:
-    """``docs`` with the number of tokens of each whole text in a column ``count``."""
+    """``docs`` with the number of tokens of each whole text in a column ``count``.
+
+    It takes the place of any column so named.
+    """
+    docs = docs.drop(count)
     shared = share(docs.sparkSession, piece_endings(scores))
 
     def tally(batches):

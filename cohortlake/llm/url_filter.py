@@ -1,15 +1,15 @@
 """Judging web addresses by rules and, where none fits, by the template of their path.
 
 Per host, paths form a tree of templates: segments that vary (numbers, dates, long
-identifiers, and names of which a place has many) become wildcards, and branches
-whose labelled addresses are blocked at a similar rate are merged. A template is
-rejected when its share of blocked labels, smoothed towards the share over all
-labelled addresses, reaches a threshold. All of it uses built-in functions.
+identifiers, and names of which a place has many) become wildcards, and sibling
+branches whose rates of blocked labels differ by no more than chance are merged. A
+template is rejected when its share of blocked labels, smoothed towards the share
+over all labelled addresses, reaches a threshold. All of it uses built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.tables import stage, table
@@ -21,6 +21,7 @@ RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 DEPTH = 6  # segments deeper than this count as one wildcard
 MANY = 20  # a place with more names than this is variable
 SMOOTHING = 5.0
+DEVIATIONS = 2.0  # standard deviations by which a branch may differ from its siblings by chance
 WILDCARD = "*"
 
 
@@ -84,26 +85,31 @@ def path_templates(urls: DataFrame) -> DataFrame:
 def judge_templates(shapes: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(host, template, purity, rejected) of every template of ``path_templates``.
 
-    Sibling templates of a host that are blocked at a similar rate, in steps of a
-    tenth, share their labels.
+    Siblings share a beginning and differ in the last segment; a place has few of
+    them, as more become a wildcard. Those whose rate of blocked labels is within
+    DEVIATIONS of that of all siblings share their labels, the others keep to their own.
     """
     total = shapes.agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b")).first()
     prior = (total["b"] or 0) / total["n"] if total["n"] else 0.0
     own = shapes.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"),
                                                  F.sum("blocked").alias("blocked"))
-    rate = F.when(F.col("labelled") > 0, F.round(F.col("blocked") / F.col("labelled"), 1))
-    own = own.withColumn("branch", F.regexp_replace("template", "/[^/]*$", "")).withColumn(
-        "rate", rate)
-    merged = own.filter("labelled > 0").groupBy("host", "branch", "rate").agg(
-        F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    purity = (F.coalesce("b", F.lit(0)) + SMOOTHING * prior) / (F.coalesce("n", F.lit(0))
-                                                               + SMOOTHING)
-    return own.join(merged, ["host", "branch", "rate"], "left").select(
-        "host", "template", purity.alias("purity"), (purity >= threshold).alias("rejected"))
+    siblings = Window.partitionBy("host", "branch")
+    alike = Window.partitionBy("host", "branch", "alike")
+    rate = F.try_divide("blocked", "labelled")
+    common = F.try_divide(F.sum("blocked").over(siblings), F.sum("labelled").over(siblings))
+    chance = F.sqrt(F.try_divide(F.col("common") * (1 - F.col("common")), F.col("labelled")))
+    own = (own.withColumn("branch", F.regexp_replace("template", "/[^/]*$", ""))
+           .withColumn("common", common)
+           .withColumn("alike", F.abs(rate - F.col("common")) <= DEVIATIONS * chance))
+    n, b = (F.when(F.col("alike"), F.sum(c).over(alike)).otherwise(F.col(c))
+            for c in ("labelled", "blocked"))
+    purity = (b + SMOOTHING * prior) / (n + SMOOTHING)
+    return own.select("host", "template", purity.alias("purity"),
+                      (purity >= threshold).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
-               label: Column | None = None) -> DataFrame:
+               label: Column | None = None, threshold: float = 0.8) -> DataFrame:
     """page_id, host, path, rule, verdict, template and purity of every page's ``url``.
 
     ``label`` (1 blocked, 0 allowed, null unknown) teaches the templates; by default
@@ -119,7 +125,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
         rows = rows.withColumn("label", (F.col("fit.verdict") == "block").cast("int"))
     rows = rows.withColumn("segments", _segments(F.col("path")))
     shapes = path_templates(rows)
-    judged = judge_templates(shapes)
+    judged = judge_templates(shapes, threshold)
     templates = shapes.select("host", "segments", "template").join(judged, ["host", "template"])
     found = rows.join(templates, ["host", "segments"], "left")
     method = F.when(F.col("rejected"), F.lit("block")).otherwise(F.lit("allow"))

@@ -3,11 +3,13 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlake.llm import exact_dedup as E
 from cohortlake.llm import ngram_join as J
 from cohortlake.llm.tables import stage_with_row_ids
+from tests.compare import compare, duck
 
 
 def test_longest_row_of_equal_texts_stays(spark, documents):
@@ -23,6 +25,12 @@ def test_longest_row_of_equal_texts_stays(spark, documents):
     assert again.filter("kept").count() == 0 and index.rows().count() == 2
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exact_duplicates_match_sql(spark, data_root, folder):
+    tables = str(data_root / folder)
+    assert compare(E.exact_duplicates(spark, tables), duck(tables), E.EXACT_DUPLICATES_SQL) is None
+
+
 def test_dropping_copies_keeps_columns_and_one_of_each(spark, documents):
     docs = documents((1, "x y"), (1, "x y"), (2, "xy "), (3, ""), (4, None), (5, "z"))
     kept = E.drop_exact_copies(docs)

@@ -49,9 +49,13 @@ def test_licences(documents):
            "conditions:\n\nThe above copyright notice and this permission notice shall be included "
            "in all\ncopies or substantial portions of the Software.")
     docs = documents((1, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (2, mit),
-                     (3, mit[:60]), (4, None), (5, ""), (6, "A licence to bake. Released under the MIT License."))
+                     (3, mit[:60]), (4, None), (5, ""), (6, "A licence to bake. Released under the MIT License."),
+                     (7, "This is free software; you can redistribute it and/or modify\nit under the terms "
+                         "of the GNU General Public License as published by\nthe Free Software Foundation; "
+                         "either version 2 of the License, or\n(at your option) any later version."))
     got = {r.doc_id: r.licenses for r in Lic.scan_licenses(docs).collect()}
-    assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["MIT"]}
+    assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["MIT"],
+                   7: ["GPL-2.0-or-later"]}
 
 
 def test_pseudonyms_keep_format_and_links(documents):
@@ -95,6 +99,15 @@ def test_addresses(spark):
     assert all((r.verdict == "block") == (r.page_id % 2 == 0) for r in judged)
 
 
+def test_similar_branches_share_their_labels(spark):
+    # Ten places with one blocked address each, and one with thirty allowed ones.
+    pages = spark.range(40).selectExpr(
+        "id AS page_id", "concat('http://h.io/t/', if(id < 10, char(97 + id), 'fine')) AS url",
+        "int(id < 10) AS bad")
+    judged = U.judge_urls(pages, rules=[], label=pages["bad"], threshold=0.75).collect()
+    assert all((r.verdict == "block") == (r.page_id < 10) for r in judged)
+
+
 def test_perspectives(spark):
     # An invented dialogue.
     turns = spark.createDataFrame(
