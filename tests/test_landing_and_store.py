@@ -76,9 +76,25 @@ def test_readers(spark, zone):
     lines = {(r.landing_dir, r.file_name, r.line_no): r.line for r in scan_vcf_files(spark, zone).collect()}
     assert lines[("batch_2026_01", "S-2.somatic.vcf", 3)].endswith("0.3\r")
     assert ("batch_2026_05", "S-5.somatic.vcf", 1) not in lines
-    listing = {(r.landing_dir, r.file_name): r.size_bytes for r in list_landing_zone(spark, zone).collect()}
-    assert listing[("batch_2026_05", "S-5.somatic.vcf")] == 0
-    assert ("batch_2026_01", "sample_manifest.csv") not in listing
+
+
+def test_listing_counts_empty_files_and_reads_odd_names(spark, zone, workdir):
+    write(f"{zone}/batch_2026_05/S+7 é.somatic.vcf", "##x\n")
+    write(f"{zone}/readme.txt", "beside the folders")
+    write(f"{zone}/batch_2026_05/old/S-8.somatic.vcf", "deeper than the deliveries")
+    os.utime(f"{zone}/batch_2026_05/S-4.somatic.vcf", (86400, 86400))
+    listing = {(r.landing_dir[-2:], r.file_name): r for r in list_landing_zone(spark, zone).collect()}
+    assert set(listing) == {
+        ("01", "S-1.somatic.vcf"), ("01", "S-2.somatic.vcf"), ("01", "S-9.somatic.vcf"),
+        ("01", "S-1.somatic.vcf.md5"), ("05", "S-1.somatic.vcf"), ("05", "S-4.somatic.vcf"),
+        ("05", "S-5.somatic.vcf"), ("05", "S-6.somatic.vcf"), ("05", "S+7 é.somatic.vcf")}
+    assert listing["05", "S-5.somatic.vcf"].size_bytes == 0
+    assert listing["05", "S+7 é.somatic.vcf"].size_bytes == 4
+    assert listing["05", "S-4.somatic.vcf"].arrived_at.timestamp() == 86400
+    assert list_landing_zone(spark, zone, ["batch_2026_01"]).count() == 4
+    os.makedirs(f"{workdir}/bare")
+    assert list_landing_zone(spark, f"{workdir}/bare").count() == 0
+    assert list_landing_zone(spark, f"{workdir}/missing").count() == 0
 
 
 def test_line_numbers_survive_file_splits(spark, workdir):
