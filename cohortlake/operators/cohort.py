@@ -78,6 +78,19 @@ def gene_summary(variants: DataFrame) -> DataFrame:
         F.col("n_samples").desc(), F.col("n_variants").desc(), F.col("gene").asc_nulls_last())
 
 
+def consequence_gene_summary(consequences: DataFrame) -> DataFrame:
+    """Per gene, the distinct samples and variants with a passing consequence entry in it.
+
+    ``consequences`` has a row per variant and entry, so a variant that affects several
+    genes counts for each of them, and once for a gene that several entries name.
+    """
+    per_variant = consequences.filter((F.col("filter") == PASS) & F.col("gene").isNotNull()).select(
+        "gene", *VARIANT_KEY).distinct()
+    return per_variant.groupBy("gene").agg(
+        F.count_distinct("sample_id").alias("n_samples"), F.count(F.lit(1)).alias("n_variants")
+    ).orderBy(F.col("n_samples").desc(), F.col("n_variants").desc(), "gene")
+
+
 def gene_summary_approx(variants: DataFrame) -> DataFrame:
     """As ``gene_summary``, with the distinct sample count estimated by HyperLogLog++.
 

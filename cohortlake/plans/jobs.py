@@ -374,6 +374,10 @@ def variant_consequences(spark, tables_dir):
                                   V.annotated_variants(gated_lines(spark, tables_dir)))
 
 
+def consequence_gene_summary(spark, tables_dir):
+    return C.consequence_gene_summary(variant_consequences(spark, tables_dir))
+
+
 def variants_per_sample(spark, tables_dir):
     return C.variants_per_sample(*curated(spark, tables_dir))
 

@@ -166,6 +166,18 @@ def test_every_consequence_of_a_variant(spark):
         (7, 1, "OLD", None, None, None, None, None, None, "PASS")]
 
 
+def test_genes_count_every_entry_of_a_variant(spark):
+    entries = variants(spark, [
+        ("S-1", "b", "chr1", 5, "PASS", "KRAS", 0.1, None),
+        ("S-1", "b", "chr1", 5, "PASS", "KRAS", 0.1, None),  # another transcript of the gene
+        ("S-1", "b", "chr1", 5, "PASS", "NRAS", 0.1, None),
+        ("S-2", "b", "chr1", 5, "PASS", "KRAS", 0.1, None),
+        ("S-2", "b", "chr1", 9, "PASS", "KRAS", 0.1, None),
+        ("S-2", "b", "chr1", 9, "LOWQ", "TP53", 0.1, None),
+        ("S-2", "b", "chr1", 9, "PASS", None, 0.1, None)])
+    assert rows_of(C.consequence_gene_summary(entries)) == [("KRAS", 2, 3), ("NRAS", 1, 1)]
+
+
 def test_only_directories_that_pass_are_published(spark, workdir):
     clean = table(spark, SAMPLES, "sample_id batch_id tumor_purity", [
         ("S-1", "d1", 0.5), ("S-2", "d2", 1.5), ("S-3", "d3", 0.5), ("S-3", "d3", 0.7), ("S-4", "d4", 1.0)])
