@@ -3,12 +3,14 @@
 Texts repeat their words, so a block of texts is split into pre-tokens with
 array operations, each distinct pre-token is encoded once, and its ids are
 copied to wherever it occurs. The ids equal those the tokenizer gives for each
-text on its own, without special tokens: their strings count as ordinary text.
+text on its own. It adds no special tokens, but where a text holds the string of an
+added token, such as an end-of-text mark, that token's id stands for it.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pandas as pd
@@ -46,7 +48,10 @@ class ByteBPE:
 
     def __init__(self, tokenizer_json: str):
         letters = _byte_letters()
-        vocab = json.loads(tokenizer_json)["model"]["vocab"]
+        tokenizer = json.loads(tokenizer_json)
+        vocab = tokenizer["model"]["vocab"]
+        self.added = {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         ranks = {bytes(letters[c] for c in piece): i for piece, i in vocab.items()}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
@@ -88,6 +93,22 @@ class ByteBPE:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row as uint32, number of ids before each text)."""
+        if not any(mark in t for mark in self.added for t in texts):
+            return self._encode_ordinary(texts)
+        pieces, marks, first = [], [], [0]  # what lies between marks, and the id behind each
+        for t in texts:
+            own = self.marks.split(t)
+            pieces += own
+            marks += [self.added[m] for m in self.marks.findall(t)] + [-1]
+            first.append(len(pieces))
+        ids, before = self._encode_ordinary(pieces)
+        marks = np.array(marks)
+        has = marks >= 0
+        out = np.insert(ids, before[1:][has], marks[has].astype(np.uint32))
+        return out, (before + np.concatenate([[0], np.cumsum(has)]))[first]
+
+    def _encode_ordinary(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for texts without added tokens."""
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
         text = "".join(texts)
         if not text:

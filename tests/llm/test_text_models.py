@@ -14,7 +14,8 @@ from cohortlake.llm import token_counts as C
 from cohortlake.llm.byte_bpe import ByteBPE
 
 ODD = ["", " ", "\n\n x", "don't we'll ''s 'tis", "a  b\t c\r\n", "<|endoftext|>", "é\U0001f600 ½³ 12a",
-       "\x00a\x1cb\x85c", "x" * 3000, "'re'd 're"]
+       "\x00a\x1cb\x85c", "x" * 3000, "'re'd 're",
+       "a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext", "|>"]
 
 
 def test_held_out_languages(spark, data_root):
@@ -49,7 +50,6 @@ def test_neighbours_do_not_change_a_score():
 def test_ids_equal_the_tokenizers():
     path = P.tokenizer_path()
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choice("'strelvd \n\t1,é") for _ in range(rng.randrange(12)))
                    for _ in range(5000)]
