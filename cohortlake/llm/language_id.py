@@ -168,10 +168,14 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that its own labels teach.
 
     Texts without letters, and texts that no language explains better than all
-    others together, go.
+    others together, go. If no row has both a text and a label, nothing can be told apart
+    and all texts with letters stay.
     """
     lang, score = free_name(docs, "lang_pred"), free_name(docs, "lang_score")
-    found = identify_language(docs, fit_language_model(docs), language=lang, score=score)
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model, language=lang, score=score)
     return found.filter((F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)).drop(
         lang, score)
 

@@ -39,6 +39,11 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert L.identify_language(docs, nothing).filter("lang_pred != 'und'").count() == 0
 
 
+def test_without_labels_all_texts_with_letters_stay(documents):
+    docs = documents((1, "the cat"), (2, "é"), (3, "12 %!"), (4, ""), (5, None))
+    assert {r.doc_id for r in L.keep_identified(docs).collect()} == {1, 2}
+
+
 def test_neighbours_do_not_change_a_score():
     model = L.LanguageModel(["a", "b"], np.log(np.random.default_rng(1).dirichlet(
         np.ones(L.BUCKETS), 2)))
