@@ -15,6 +15,7 @@ import datetime as dt
 import hashlib
 import re
 import secrets
+import unicodedata
 from functools import lru_cache
 from math import prod
 
@@ -28,16 +29,19 @@ from cohortlake.llm.tables import share, table
 ROUNDS = 8
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
+# Accents and vowel signs that are characters of their own belong to the letter before them.
+MARKS = "".join(c for c in map(chr, range(0x300, 0xFFFF)) if unicodedata.category(c)[0] == "M")
+
 # One value of each kind; every quantifier is bounded or possessive, so scans take linear time.
 PATTERN = re.compile(r"""
-    (?P<email>(?<![\w.%+-])[A-Za-z0-9._%+-]++(?=@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+))
+    (?P<email>(?<![\wMARKS.%+-])[\wMARKS.%+-]++(?=@[\wMARKS-]++(?:\.[\wMARKS-]++)+))
   | (?P<secret>(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w))
   | (?P<phone>(?<!\w)\(?\d{3}\)?[ .-]?\d{3}[.-]\d{4}(?!\w))
   | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<ip>(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w))
   | (?P<date>(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![\w/-]))
   | (?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}(?:[ ]\d{4}){3})(?!\w))
-""", re.VERBOSE)
+""".replace("MARKS", MARKS), re.VERBOSE)
 
 
 def permute(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -98,18 +102,51 @@ def _characters(value: str, key: bytes, valid=lambda _: True, classes=_CLASSES)
     return "".join(out)
 
 
+@lru_cache(maxsize=10_000)
+def _alphabet(c: str) -> str:
+    """The characters of the same kind, such as small letters, among the 256 around ``c``."""
+    first = ord(c) & ~0xFF
+    return "".join(o for o in map(chr, range(max(first, 128), first + 256))
+                   if unicodedata.category(o) == unicodedata.category(c))
+
+
+def _email(value: str, key: bytes) -> str:
+    """``value`` with its ASCII letters and digits permuted, and all others if it has any."""
+    at = [i for i, c in enumerate(value) if ord(c) > 127]
+    if not at:
+        return _characters(value, key)
+    out = list(_characters(value, key) or value)
+    alphabets = [_alphabet(value[i]) for i in at]
+    new = permute([a.index(value[i]) for i, a in zip(at, alphabets)], list(map(len, alphabets)), key)
+    for i, a, s in zip(at, alphabets, new):
+        out[i] = a[s]
+    return "".join(out)
+
+
 def _date(value: str, key: bytes) -> str | None:
-    iso = value[4] == "-"
-    parts = re.split(r"[-/.]", value)
+    """Another date in the order of ``value``: year first, else day first if that is a date.
+
+    Dates that only make sense with the month first get others of which that is true.
+    """
+    parts = list(map(int, re.split(r"[-/.]", value)))
+    iso, month_first = value[4] == "-", parts[1] > 12
+    year, month, day = parts if iso else (parts[2], *(parts[:2] if month_first else parts[1::-1]))
     try:
-        day = dt.date(*map(int, parts if iso else parts[::-1])).toordinal() - FIRST_DAY
+        n = dt.date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
         return None
-    if not 0 <= day < DAYS:
+    if not 0 <= n < DAYS:
         return None
-    a, b = _walk([day // 271, day % 271], [270, 271], key, lambda d: d[0] * 271 + d[1] < DAYS)
+
+    def valid(d):
+        n = d[0] * 271 + d[1]
+        return n < DAYS and (iso or not month_first
+                             or dt.date.fromordinal(FIRST_DAY + n).day > 12)
+
+    a, b = _walk([n // 271, n % 271], [270, 271], key, valid)
     new = dt.date.fromordinal(FIRST_DAY + a * 271 + b)
-    return new.isoformat() if iso else new.strftime("%d{0}%m{0}%Y".format(
+    order = "%m{0}%d{0}%Y" if month_first else "%d{0}%m{0}%Y"
+    return new.isoformat() if iso else new.strftime(order.format(
         next(c for c in value if not c.isdigit())))
 
 
@@ -130,7 +167,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         digits = "0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"
         return "".join(digits[s] for s in permute([digits.index(c) for c in value],
                                                   [16] * len(value), key))
-    return _characters(value, key)
+    return _email(value, key) if kind == "email" else _characters(value, key)
 
 
 def replace_values(text: str, key: bytes) -> tuple[str, list[dict]]:

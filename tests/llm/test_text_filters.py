@@ -120,3 +120,16 @@ def test_perspectives(spark):
     assert ann.text == ("<|system|>\nrules<|end|>\n<|assistant|>\nhi<|end|>\n<|user bob|>\n<|end|>\n"
                         "<|user unknown|>\npsst<|end|>\n")
     assert [ann.text[s.start:s.end] for s in ann.learn] == ["hi<|end|>\n"]
+
+
+def test_dates_with_the_month_first_and_names_with_any_letter():
+    # All values are made up for the test.
+    dates = [f"{m:02}/{d}/1999" for m in range(1, 13) for d in range(13, 29)]
+    new = [P.replace_values(f"on {v}.", b"k" * 32)[0][3:-1] for v in dates]
+    assert len(set(new)) == len(dates) and all(a != b for a, b in zip(new, dates))
+    assert all(int(v[:2]) <= 12 < int(v[3:5]) for v in new)
+    for name in ("müller", "mu\u0308ller", "李雷", "Жанна.7", "हिन्दी"):
+        text, found = P.replace_values(f"to {name}@firma.de, jo@müller.de", b"k" * 32)
+        assert [f["kind"] for f in found] == ["email"] * 2 and found[0]["length"] == len(name)
+        assert text.endswith("@müller.de") and "@firma.de" in text
+        assert not any(a == b == "ü" for a, b in zip(name, text[3:])) and text[3:3 + len(name)] != name
