@@ -8,7 +8,7 @@ are context for everyone and nobody's perspective.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.tables import table
@@ -16,6 +16,19 @@ from cohortlake.llm.tables import table
 UNNAMED = "unknown"
 
 
+def _system_messages_in_force(rows: DataFrame) -> DataFrame:
+    """For parts that begin without a system message, the last one before: conv_id, part, said."""
+    system = F.col("said.speaker") == "system"
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    parts = rows.groupBy("conv_id", "part").agg(
+        F.max(F.when(system, F.col("said"))).alias("system"),
+        F.min(F.struct("said.turn", "said.speaker"))["speaker"].alias("first"))
+    return parts.select("conv_id", "part", "first", F.last("system", True).over(before).alias(
+        "said")).filter(F.col("said").isNotNull() & ~F.col("first").eqNullSafe("system")).select(
+        "conv_id", "part", "said")
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataFrame:
     """One row per dialogue, part and participant: conv_id, part, speaker, text, learn.
 
@@ -23,18 +36,20 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataF
     their numbers (null first), equal numbers in order of role and text; a row that
     repeats another counts once. ``part`` numbers the stretches of
     ``turns_per_example`` turn numbers into which long dialogues fall, so that no
-    dialogue has to fit a task whole. ``learn`` lists the assistant's stretches of
+    dialogue has to fit a task whole. A part that does not begin with a system message
+    gets the last one before it as its beginning. ``learn`` lists the assistant's stretches of
     ``text``, as start and end in characters, each with its closing mark.
 
     A turn without a role is that of a user named "unknown" and has no perspective
     of its own; a null text is an empty message. A part in which only the system
     speaks, or only speakers without a role, has no participant and yields no row.
+    A participant who is silent in a part has nothing to learn there and gets no row for it.
     """
     part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example)
     rows = turns.select("conv_id", part.alias("part"), F.struct(
         "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
     ).alias("said")).distinct()
-    parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
+    parts = rows.union(_system_messages_in_force(rows)).groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
     participants = F.array_distinct(F.filter(
         F.transform("said", lambda s: s["speaker"]),
         lambda s: s.isNotNull() & (s != "system")))

@@ -133,3 +133,18 @@ def test_dates_with_the_month_first_and_names_with_any_letter():
         assert [f["kind"] for f in found] == ["email"] * 2 and found[0]["length"] == len(name)
         assert text.endswith("@müller.de") and "@firma.de" in text
         assert not any(a == b == "ü" for a, b in zip(name, text[3:])) and text[3:3 + len(name)] != name
+
+
+def test_later_parts_begin_with_the_system_message_in_force(spark):
+    # An invented dialogue.
+    said = {0: ("system", "old"), 1: ("ann", "a"), 2: ("bob", "b"), 3: ("system", "new"),
+            4: ("ann", "c"), 6: ("ann", "d"), 8: ("system", "last"), 9: ("bob", "e")}
+    turns = spark.createDataFrame([(c, t, *s) for c in (1, None) for t, s in said.items()],
+                                  "conv_id long, turn long, role string, text string")
+    rows = Chat.rotate_perspectives(turns, 2).collect()
+    got = {(r.part, r.speaker): r.text for r in rows if r.conv_id == 1}
+    assert len(rows) == 2 * len(got)
+    begins = {k: t.split("<|end|>")[0].removeprefix("<|system|>\n") for k, t in got.items()}
+    assert begins == {(0, "ann"): "old", (1, "bob"): "old", (2, "ann"): "new", (3, "ann"): "new",
+                      (4, "bob"): "last"}
+    assert got[4, "bob"].count("<|system|>") == 1
