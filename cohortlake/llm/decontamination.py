@@ -37,6 +37,16 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(data[offsets[0]:offsets[-1]], offsets - offsets[0], PLAIN_WORDS)
 
 
+def fewest_edits(words: np.ndarray, passage: np.ndarray) -> int:
+    """Words to change, add or drop until some stretch of ``passage`` equals ``words``."""
+    place = np.arange(len(passage) + 1)
+    edits = np.zeros(len(place), np.int64)
+    for i, word in enumerate(words, 1):
+        ends = np.minimum(edits[1:] + 1, edits[:-1] + (passage != word))
+        edits = np.minimum.accumulate(np.concatenate([[i], ends]) - place) + place
+    return int(edits.min())
+
+
 @dataclass
 class ItemIndex:
     """Postings of up to ITEMS_PER_INDEX items; weights are shares of the item's own score."""
@@ -113,13 +123,20 @@ class ItemIndex:
 
     def repeats(self, item: int, passage: np.ndarray, min_question: float, min_answer: float
                 ) -> bool:
-        """Whether the passage has the item's question, by runs of 5 words, and its answer's words."""
+        """Whether the passage has the item's question and its answer's words.
+
+        It has the question if it repeats ``min_question`` of its runs of 5 words, or if some
+        stretch becomes the question by changing, adding or dropping no more words than that
+        share leaves, as one changed word breaks 5 runs.
+        """
         question, answer = self.questions[item], self.answers[item]
         if len(question):
             width = min(5, len(question))
             own, seen = (np.unique(shingle_hashes(w, np.array([0, len(w)]), width)[0])
                          for w in (question, passage))
-            if np.isin(own, seen).sum() < min_question * len(own):
+            if (np.isin(own, seen).sum() < min_question * len(own)
+                    and len(question) - fewest_edits(question, passage)
+                    < min_question * len(question)):
                 return False
         own = np.unique(answer)
         return np.isin(own, passage).sum() >= min_answer * len(own)

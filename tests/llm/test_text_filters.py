@@ -148,3 +148,15 @@ def test_later_parts_begin_with_the_system_message_in_force(spark):
     assert begins == {(0, "ann"): "old", (1, "bob"): "old", (2, "ann"): "new", (3, "ann"): "new",
                       (4, "bob"): "last"}
     assert got[4, "bob"].count("<|system|>") == 1
+
+
+@pytest.mark.parametrize("length", [10, 11, 15, 20, 25, 30])
+def test_items_with_one_word_changed_are_found(spark, documents, length):
+    words = [f"term{i}" for i in range(length)]
+    benchmark = spark.createDataFrame([(1, " ".join(words) + ". It is number seven.")],
+                                      "item_id long, text string")
+    filler = " ".join(f"other{i}" for i in range(50))
+    docs = documents(*[(k, " ".join([filler, *words[:k], "changed", *words[k + 1:],
+                                     "It is number seven", filler])) for k in range(length)],
+                     (length, " ".join([filler, *words[::-1], "It is number seven", filler])))
+    assert [r.doc_id for r in D.drop_contaminated(docs, benchmark).collect()] == [length]
