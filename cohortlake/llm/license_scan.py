@@ -1,10 +1,11 @@
 """Recognising licences by the sentences that state them.
 
-Each known licence sentence, normalised to lower-case words, has an identifier. A
-document's sentences are looked up among them, and the identifiers found, in
-order, are matched against rules: a rule names a licence and the sentences that,
-one behind another, establish it. Everything runs on the rows as they lie, with
-built-in functions and without a shuffle.
+Each known licence sentence, normalised to lower-case words, has an identifier.
+Documents are normalised alike, so line breaks, comment marks and punctuation do not
+matter, and searched for these sentences. The identifiers found, in order, are matched
+against rules: a rule names a licence and the sentences that, one behind another,
+establish it. Everything runs on the rows as they lie, with built-in functions and
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -38,6 +39,25 @@ SENTENCES = {
     "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General "
                  "Public License as published by the Free Software Foundation",
     "version-2-or-later": "either version 2 of the License, or (at your option) any later version",
+    "version-2.1-or-later": "either version 2.1 of the License, or (at your option) any later "
+                            "version",
+    "version-3-or-later": "either version 3 of the License, or (at your option) any later version",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                  "General Public License as published by the Free Software Foundation",
+    "library-gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU "
+                         "Library General Public License as published by the Free Software "
+                         "Foundation",
+    "lgpl3-notice": "licensed under the GNU Lesser General Public License, version 3",
+    "lgpl2.1-notice": "licensed under the GNU Lesser General Public License, version 2.1",
+    "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                   "v. 2.0",
+    "mpl2-notice-2": "Licensed under the Mozilla Public License, version 2.0",
+    "mpl1.1-notice": "The contents of this file are subject to the Mozilla Public License Version "
+                     "1.1",
+    "cc0-notice": "Licensed under CC0 1.0",
+    "cc0-waiver": "has waived all copyright and related or neighboring rights to",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain",
+    "rights-reserved": "All rights reserved",
     "agpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU "
                          "Affero General Public License as published by the Free Software "
                          "Foundation, either version 3 of the License, or (at your option) any "
@@ -71,7 +91,20 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-3.0-or-later", ["gpl-redistribute"]),
     ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-3.0-or-later", ["gpl-terms", "version-3-or-later"]),
+    ("LGPL-2.0-or-later", ["library-gpl-terms", "version-2-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "version-3-or-later"]),
+    ("LGPL-2.1-only", ["lgpl2.1-notice"]),
+    ("LGPL-3.0-only", ["lgpl3-notice"]),
     ("AGPL-3.0-or-later", ["agpl-redistribute"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-notice-2"]),
+    ("MPL-1.1", ["mpl1.1-notice"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("Unlicense", ["unlicense-notice"]),
+    ("LicenseRef-All-Rights-Reserved", ["rights-reserved"]),
     ("ISC", ["isc-grant"]),
     ("Zlib", ["zlib-grant"]),
     ("BSL-1.0", ["boost-notice"]),
@@ -82,11 +115,12 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source"]),
 ]
 
-# Sentences end at a stop before white space, and at a line break unless the next line
-# goes on in lower case, as wrapped text does.
-BOUNDARY = r"[.:;]\s+|\s*\n(?![ \t]*[a-z(])"
-# Every known sentence contains one of these words, so others need no normalising.
-CLUE = r"(?i)licen[sc]e|permi(t|ssion)|copyright|redistribut"
+# Comment marks that are words; all others vanish with the punctuation.
+COMMENT_WORDS = r"(?im)^[ \t]*(rem|dnl)\b"
+# "All rights reserved" in the copyright line above a grant takes nothing back from it.
+RESERVED_ABOVE_GRANT = r" rights-reserved(?= (mit|isc|zlib|bsd)-grant )"
+# Every known sentence contains one of these words, so other texts need no normalising.
+CLUE = r"(?i)licen[sc]e|permi(t|ssion)|copyright|redistribut|reserved|unencumbered"
 
 
 def normalise(sentence: str) -> str:
@@ -95,7 +129,8 @@ def normalise(sentence: str) -> str:
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    plain = F.regexp_replace(sentence, COMMENT_WORDS, "")
+    return F.trim(F.regexp_replace(F.lower(plain), "[^a-z0-9]+", " "))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text",
@@ -104,18 +139,21 @@ def scan_licenses(docs: DataFrame, text: str = "text",
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses`` (distinct).
 
     Of two rules that start with the same sentences, both may hold. Texts that are
-    null or name no licence get empty lists. ``sentences`` must contain a clue word.
+    null or name no licence get empty lists. ``sentences`` must contain a clue word; where
+    one begins with another, the longer counts. One behind "not" states nothing.
     The two columns take the place of any so named.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*[F.lit(x) for i, s in sentences.items() for x in (normalise(s), i)])
-    parts = F.filter(F.split(F.col(text), BOUNDARY), lambda s: s.rlike(CLUE))
-    found = F.filter(F.transform(parts, lambda s: F.element_at(known, _normalised(s))),
-                     lambda i: i.isNotNull())
+    longest_first = sorted(map(normalise, sentences.values()), key=len, reverse=True)
+    anywhere = rf"\b(?<!\bnot )({'|'.join(longest_first)})\b"
+    found = F.transform(F.regexp_extract_all(_normalised(F.col(text)), F.lit(anywhere), F.lit(1)),
+                        lambda s: F.element_at(known, s))
     none = F.array().cast("array<string>")
     docs = docs.withColumn("license_sentences", F.when(F.col(text).rlike(CLUE), found)
                            .otherwise(none))
-    sequence = F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" "))
+    sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join("license_sentences", " "),
+                                         F.lit(" ")), RESERVED_ABOVE_GRANT, "")
     held = [F.when(sequence.contains(f" {' '.join(ids)} "), F.lit(name)) for name, ids in rules]
     return docs.withColumn("licenses", F.when(
         F.size("license_sentences") > 0, F.array_distinct(F.array_compact(F.array(*held))))

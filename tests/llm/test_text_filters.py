@@ -1,5 +1,7 @@
 """Benchmark items, licences, pseudonyms, addresses and dialogues on hand-made rows."""
 
+import textwrap
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -160,3 +162,32 @@ def test_items_with_one_word_changed_are_found(spark, documents, length):
                                      "It is number seven", filler])) for k in range(length)],
                      (length, " ".join([filler, *words[::-1], "It is number seven", filler])))
     assert [r.doc_id for r in D.drop_contaminated(docs, benchmark).collect()] == [length]
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl ", "REM "])
+def test_licences_in_wrapped_comments(documents, mark):
+    texts = {
+        "BSD-2-Clause": "Copyright (c) 2020, A. Holder. All rights reserved. " + ". ".join(
+            Lic.SENTENCES[i] for i in ("bsd-grant", "bsd-source")),
+        "ISC": Lic.SENTENCES["isc-grant"] + ".",
+        "MIT": Lic.SENTENCES["mit-grant"] + ": " + Lic.SENTENCES["mit-condition"],
+        "GPL-3.0-or-later": "This is free software: " + Lic.SENTENCES["gpl-redistribute"],
+        "LGPL-2.1-or-later": "This library is free software; " + Lic.SENTENCES["lgpl-terms"] + "; "
+                             + Lic.SENTENCES["version-2.1-or-later"] + ".",
+        "MPL-2.0": Lic.SENTENCES["mpl2-notice"] + ". If a copy of the MPL was not distributed",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and "
+                   "related or neighboring rights to this work.",
+        "Unlicense": Lic.SENTENCES["unlicense-notice"] + ".",
+        "LicenseRef-All-Rights-Reserved": "Copyright 2020 A. Holder, all rights reserved.",
+    }
+    rows = [(i, "\n".join(mark + line for line in textwrap.wrap(t, width)))
+            for i, (t, width) in enumerate((t, w) for t in texts.values() for w in (30, 47, 72))]
+    got = {r.doc_id: r.licenses for r in Lic.scan_licenses(documents(*rows)).collect()}
+    assert got == {i: [list(texts)[i // 3]] for i in range(len(rows))}
+
+
+def test_a_denied_licence_is_none(documents):
+    docs = documents((1, "This part is not licensed under the MIT License."),
+                     (2, "All rights reserved."))
+    got = {r.doc_id: r.licenses for r in Lic.scan_licenses(docs).collect()}
+    assert got == {1: [], 2: ["LicenseRef-All-Rights-Reserved"]}
