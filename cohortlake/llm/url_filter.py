@@ -4,7 +4,8 @@ Per host, paths form a tree of templates: segments that vary (numbers, dates, lo
 identifiers, and names of which a place has many) become wildcards, and sibling
 branches whose rates of blocked labels differ by no more than chance are merged. A
 template is rejected when its share of blocked labels, smoothed towards the share
-over all labelled addresses, reaches a threshold. All of it uses built-in functions.
+over all labelled addresses, reaches a threshold. A template without a labelled
+address is never rejected. All of it uses built-in functions.
 """
 
 from __future__ import annotations
@@ -88,6 +89,8 @@ def judge_templates(shapes: DataFrame, threshold: float = 0.8) -> DataFrame:
     Siblings share a beginning and differ in the last segment; a place has few of
     them, as more become a wildcard. Those whose rate of blocked labels is within
     DEVIATIONS of that of all siblings share their labels, the others keep to their own.
+    The purity of a template without labels says only how common blocked addresses are
+    elsewhere, so it rejects nothing.
     """
     total = shapes.agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b")).first()
     prior = (total["b"] or 0) / total["n"] if total["n"] else 0.0
@@ -105,7 +108,7 @@ def judge_templates(shapes: DataFrame, threshold: float = 0.8) -> DataFrame:
             for c in ("labelled", "blocked"))
     purity = (b + SMOOTHING * prior) / (n + SMOOTHING)
     return own.select("host", "template", purity.alias("purity"),
-                      (purity >= threshold).alias("rejected"))
+                      ((F.col("labelled") > 0) & (purity >= threshold)).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None,
@@ -113,7 +116,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     """page_id, host, path, rule, verdict, template and purity of every page's ``url``.
 
     ``label`` (1 blocked, 0 allowed, null unknown) teaches the templates; by default
-    the verdicts of the rules do. A url without ``://`` has an empty host and path.
+    the verdicts of the rules do, which say little about hosts that no rule names, so
+    give labels that cover those too. A url without ``://`` has an empty host and path.
     """
     rules = RULES if rules is None else rules
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"),

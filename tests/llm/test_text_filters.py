@@ -191,3 +191,12 @@ def test_a_denied_licence_is_none(documents):
                      (2, "All rights reserved."))
     got = {r.doc_id: r.licenses for r in Lic.scan_licenses(docs).collect()}
     assert got == {1: [], 2: ["LicenseRef-All-Rights-Reserved"]}
+
+
+def test_pages_without_labels_are_not_rejected(spark):
+    # Nine in ten labelled addresses are blocked; nothing is known of the last host.
+    pages = spark.range(110).selectExpr(
+        "id AS page_id", "concat('http://', if(id < 90, 'a.net/x', if(id < 100, 'b.org/fr/x', "
+        "'clean.io/x'))) AS url")
+    judged = {(r.host, r.verdict) for r in U.judge_urls(pages).collect()}
+    assert judged == {("a.net", "block"), ("b.org", "allow"), ("clean.io", "allow")}
