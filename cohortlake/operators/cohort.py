@@ -279,6 +279,26 @@ def variants_per_sample(samples: DataFrame, variants: DataFrame) -> DataFrame:
                     F.coalesce("n_pass", F.lit(0).cast("bigint")).alias("n_pass")))
 
 
+def cohort_rollup(samples: DataFrame, variants: DataFrame) -> DataFrame:
+    """Samples and patients by disease group, tissue and mutated gene, with subtotals.
+
+    ``level`` tells what a row counts, so a subtotal differs from a group of missing values.
+    Genes are those with a passing variant of the same sample and batch. Whoever is in several
+    groups counts in each, and once above them.
+    """
+    counts = [F.count_distinct("sample_id").alias("n_samples"),
+              F.count_distinct("patient_id").alias("n_patients")]
+    group = ["disease_group", "tissue"]
+    level = F.element_at(F.array(*map(F.lit, ["tissue", "disease_group", "", "cohort"])),
+                         (F.col("grouping") + 1).cast("int"))
+    totals = samples.rollup(*group).agg(F.grouping_id().alias("grouping"), *counts).select(
+        level.alias("level"), *group, F.lit(None).cast("string").alias("gene"), "n_samples", "n_patients")
+    mutated = variants.filter(F.col("filter") == PASS).select(*SAMPLE_KEY, "gene").distinct()
+    genes = (samples.select(*SAMPLE_KEY, "patient_id", *group).join(mutated, SAMPLE_KEY)
+             .groupBy(*group, "gene").agg(*counts))
+    return totals.unionByName(genes.withColumn("level", F.lit("gene")))
+
+
 def resequenced_samples(samples: DataFrame) -> DataFrame:
     """Sample ids stored under two or more batches, with the batches in order."""
     return (samples.groupBy("sample_id")

@@ -20,6 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.operators import associations, positions
 from cohortlake.operators import audit as A
 from cohortlake.operators import cohort as C
 from cohortlake.operators import landing as L
@@ -378,6 +379,39 @@ def consequence_gene_summary(spark, tables_dir):
     return C.consequence_gene_summary(variant_consequences(spark, tables_dir))
 
 
+def normalized_variants(spark, tables_dir):
+    return positions.normalized_variants(curated(spark, tables_dir)[1])
+
+
+def mutation_clusters(spark, tables_dir, max_gap: int = 1000):
+    return positions.mutation_clusters(curated(spark, tables_dir)[1], max_gap)
+
+
+def nearest_recurrent_site(spark, tables_dir):
+    return positions.nearest_recurrent_site(curated(spark, tables_dir)[1])
+
+
+def hotspot_callability(spark, tables_dir):
+    return positions.hotspot_callability(*curated(spark, tables_dir),
+                                         table(spark, tables_dir, "callable_regions"))
+
+
+def cohort_callable_depth(spark, tables_dir):
+    return positions.cohort_callable_depth(table(spark, tables_dir, "callable_regions"))
+
+
+def co_mutated_genes(spark, tables_dir):
+    return associations.co_mutated_genes(curated(spark, tables_dir)[1])
+
+
+def sample_matches(spark, tables_dir, min_similarity: float = 0.1):
+    return associations.sample_matches(*curated(spark, tables_dir), min_similarity=min_similarity)
+
+
+def cohort_rollup(spark, tables_dir):
+    return C.cohort_rollup(*curated(spark, tables_dir))
+
+
 def variants_per_sample(spark, tables_dir):
     return C.variants_per_sample(*curated(spark, tables_dir))
 

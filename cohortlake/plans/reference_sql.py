@@ -546,5 +546,113 @@ FULL JOIN (SELECT batch_id, count(*) AS n_variants, count_if(ccf IS NULL) AS ccf
            FROM variants GROUP BY batch_id) v ON s.batch_id = v.batch_id""", *_ALL)
 
 # Queries with reference SQL, by job name.
+# --- places on the genome, and what occurs together ------------------------------------------
+
+_CHR = "'chr' || regexp_replace(chrom, '^chr', '')"
+_CARRIERS = f"""
+carriers AS (SELECT DISTINCT {_CHR} AS chrom, pos, ref, alt, sample_id FROM variants
+             WHERE filter = 'PASS')"""
+
+cohort_callable_depth = f"""
+WITH r AS (SELECT DISTINCT sample_id, {_CHR} AS chrom, start_pos, end_pos FROM callable_regions
+           WHERE start_pos < end_pos),
+merged AS (
+  SELECT sample_id, chrom, min(start_pos) AS s, max(end_pos) AS e FROM (
+    SELECT *, sum(opens) OVER (PARTITION BY sample_id, chrom ORDER BY start_pos, end_pos) AS run FROM (
+      SELECT *, CASE WHEN start_pos <= max(end_pos) OVER (
+                  PARTITION BY sample_id, chrom ORDER BY start_pos, end_pos
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens FROM r))
+  GROUP BY sample_id, chrom, run),
+edges AS (
+  SELECT chrom, place, sum(step) AS step FROM (
+    SELECT chrom, s AS place, 1 AS step FROM merged UNION ALL SELECT chrom, e, -1 FROM merged)
+  GROUP BY chrom, place HAVING sum(step) <> 0)
+SELECT * FROM (
+  SELECT chrom, place AS start_pos, lead(place) OVER (PARTITION BY chrom ORDER BY place) AS end_pos,
+         CAST(sum(step) OVER (PARTITION BY chrom ORDER BY place) AS BIGINT) AS n_samples FROM edges)
+WHERE n_samples > 0"""
+
+hotspot_callability = _with(f"""
+SELECT chrom, pos, ref, alt, n_carriers, n_callable, n - n_carriers - n_callable AS n_unknown,
+       n_carriers / (n_carriers + n_callable) AS carrier_share
+FROM (
+  SELECT s.*, (SELECT count(DISTINCT sample_id) FROM samples) AS n,
+         (SELECT count(DISTINCT r.sample_id) FROM regions r
+          WHERE r.chrom = s.chrom AND r.start_pos < s.pos AND s.pos <= r.end_pos
+            AND (r.sample_id, s.chrom, s.pos, s.ref, s.alt) NOT IN
+                (SELECT (sample_id, chrom, pos, ref, alt) FROM carriers)) AS n_callable
+  FROM (SELECT chrom, pos, ref, alt, count(*) AS n_carriers FROM carriers
+        WHERE sample_id IN (SELECT sample_id FROM samples)
+        GROUP BY ALL HAVING count(*) > 1) s)""", *_ALL, _CARRIERS, f"""
+regions AS (SELECT DISTINCT sample_id, {_CHR} AS chrom, start_pos, end_pos FROM callable_regions
+            WHERE (sample_id, batch_id) IN (SELECT (sample_id, batch_id) FROM variants)
+              AND sample_id IN (SELECT sample_id FROM samples))""")
+
+mutation_clusters = _with(f"""
+SELECT sample_id, batch_id, chrom, min(pos) AS start_pos, max(pos) AS end_pos,
+       count(*) AS n_positions, CAST(sum(n) AS BIGINT) AS n_variants,
+       (max(pos) - min(pos)) / (count(*) - 1) AS mean_gap
+FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY sample_id, batch_id, chrom ORDER BY pos) AS run FROM (
+    SELECT *, CASE WHEN pos - lag(pos) OVER (PARTITION BY sample_id, batch_id, chrom ORDER BY pos)
+                     <= 1000 THEN 0 ELSE 1 END AS opens
+    FROM (SELECT sample_id, batch_id, {_CHR} AS chrom, pos, count(DISTINCT (ref, alt)) AS n
+          FROM variants WHERE filter = 'PASS' GROUP BY ALL)))
+GROUP BY sample_id, batch_id, chrom, run HAVING count(*) > 1""", *_ALL)
+
+nearest_recurrent_site = _with(f"""
+SELECT sample_id, batch_id, chrom, pos, ref, alt, nearest_pos, nearest_pos - pos AS distance
+FROM (
+  SELECT v.*, CASE WHEN a.at IS NULL OR v.pos - b.at <= a.at - v.pos THEN b.at ELSE a.at END
+              AS nearest_pos
+  FROM (SELECT *, {_CHR} AS bare FROM variants) v
+  ASOF LEFT JOIN recurrent b ON b.chrom = v.bare AND b.at <= v.pos
+  ASOF LEFT JOIN recurrent a ON a.chrom = v.bare AND a.at >= v.pos)""", *_ALL, _CARRIERS, """
+recurrent AS (SELECT DISTINCT chrom, pos AS at FROM (
+  SELECT chrom, pos FROM carriers GROUP BY chrom, pos, ref, alt HAVING count(*) > 1))""")
+
+sample_matches = _with("""
+SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, any_value(m.n) AS n_a, any_value(o.n) AS n_b,
+       count(*) AS n_shared, count(*) / (any_value(m.n) + any_value(o.n) - count(*)) AS similarity
+FROM carriers a JOIN carriers b USING (chrom, pos, ref, alt)
+JOIN sizes m ON m.sample_id = a.sample_id JOIN sizes o ON o.sample_id = b.sample_id
+WHERE a.sample_id < b.sample_id AND (a.sample_id, b.sample_id) NOT IN (
+  SELECT (x.sample_id, y.sample_id) FROM samples x JOIN samples y USING (patient_id))
+GROUP BY ALL HAVING count(*) / (any_value(m.n) + any_value(o.n) - count(*)) >= 0.1""",
+                       *_ALL, _CARRIERS, """
+sizes AS (SELECT sample_id, count(*) AS n FROM carriers GROUP BY sample_id)""")
+
+cohort_rollup = _with("""
+SELECT CASE grouping(disease_group, tissue) WHEN 0 THEN 'tissue' WHEN 1 THEN 'disease_group'
+       ELSE 'cohort' END AS level, disease_group, tissue, NULL AS gene,
+       count(DISTINCT sample_id) AS n_samples, count(DISTINCT patient_id) AS n_patients
+FROM samples GROUP BY ROLLUP (disease_group, tissue)
+UNION ALL
+SELECT 'gene', disease_group, tissue, gene, count(DISTINCT sample_id), count(DISTINCT patient_id)
+FROM samples JOIN (SELECT sample_id, batch_id, gene FROM variants WHERE filter = 'PASS')
+     USING (sample_id, batch_id)
+GROUP BY disease_group, tissue, gene""", *_ALL)
+
+_BASES = "^[ACGTNacgtn]+$"
+normalized_variants = _with(f"""
+SELECT sample_id, batch_id, chrom, pos, ref, alt, CAST(i AS INTEGER) AS allele_no, pos + head AS norm_pos,
+       substring(r, head + 1) AS norm_ref, substring(a, head + 1) AS norm_alt
+FROM (
+  SELECT *, CASE WHEN bases THEN (SELECT coalesce(min(k) - 1, greatest(least(length(r), length(a)) - 1, 0))
+                       FROM (SELECT unnest(range(1, least(length(r), length(a)))) AS k)
+                       WHERE substring(r, k, 1) <> substring(a, k, 1)) ELSE 0 END AS head
+  FROM (
+    SELECT * REPLACE (left(r, length(r) - tail) AS r, left(a, length(a) - tail) AS a) FROM (
+      SELECT *, CASE WHEN bases THEN (SELECT coalesce(min(k) - 1, greatest(least(length(r), length(a)) - 1, 0))
+                           FROM (SELECT unnest(range(1, least(length(r), length(a)))) AS k)
+                           WHERE substring(r, -k, 1) <> substring(a, -k, 1)) ELSE 0 END AS tail
+      FROM (
+        SELECT *, CASE WHEN bases THEN upper(ref) ELSE ref END AS r,
+               CASE WHEN bases THEN upper(part) ELSE part END AS a
+        FROM (SELECT *, regexp_matches(ref, '{_BASES}') AND regexp_matches(part, '{_BASES}') AS bases
+              FROM (SELECT *, unnest(string_split(alt, ',')) AS part,
+                           generate_subscripts(string_split(alt, ','), 1) AS i FROM variants)
+              WHERE part <> '')))))""", *_ALL)
+
 REFERENCE_SQL = {name: value for name, value in dict(globals()).items()
                  if not name.startswith("_") and name.islower() and isinstance(value, str)}

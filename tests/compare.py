@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TABLES = ["manifest_rows", "vcf_lines", "landing_files", "curated_samples", "curated_variants",
-          "documents"]
+          "callable_regions", "documents"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
