@@ -47,7 +47,7 @@ def conform_to_schema(rows: DataFrame, schema: T.StructType, ingested_at: dateti
     return rows.select(*cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -64,12 +64,12 @@ class CuratedStore:
 
     # -- reads -------------------------------------------------------------
     def samples(self) -> DataFrame:
-        if not _exists(self.spark, self.samples_path):
+        if not path_exists(self.spark, self.samples_path):
             return self.spark.createDataFrame([], SAMPLES)
         return self.spark.read.schema(SAMPLES).parquet(self.samples_path).select(*SAMPLE_COLUMNS)
 
     def variants(self) -> DataFrame:
-        if not _exists(self.spark, self.variants_path):
+        if not path_exists(self.spark, self.variants_path):
             return self.spark.createDataFrame([], VARIANTS)
         return read_partitioned_variants(self.spark, self.variants_path)
 
@@ -99,7 +99,7 @@ class CuratedStore:
     def seed(self, samples: DataFrame | None = None, variants: DataFrame | None = None
              ) -> "CuratedStore":
         """Start an empty store from existing curated tables, rows kept exactly as stored."""
-        if _exists(self.spark, self.samples_path) or _exists(self.spark, self.variants_path):
+        if path_exists(self.spark, self.samples_path) or path_exists(self.spark, self.variants_path):
             raise ValueError(f"store at {self.root} already holds tables")
         if samples is not None:
             self.append_samples(samples.select(*[F.col(f.name).cast(f.dataType)

@@ -244,6 +244,16 @@ def file_status(parsed: DataFrame) -> DataFrame:
     ).withColumn("failed", F.col("first_fatal_line").isNotNull())
 
 
+def for_loading(parsed: DataFrame) -> DataFrame:
+    """The columns of parsed lines that file status, decoding and reports of rejects need.
+
+    Of the text itself, only what marks a header line is left.
+    """
+    marks = [F.when(F.col("line").startswith(m), m) for m in ("##fileformat=VCFv4", "#CHROM")]
+    return parsed.select(*LINE_ID, F.coalesce(*marks, F.lit("")).alias("line"), "is_data", "good", "fatal",
+                         "n_columns", "n_format_keys", "n_sample_values", *VARIANT_OUT)
+
+
 def failed_file_ids(parsed: DataFrame) -> DataFrame:
     """Identities of the files with a fatal line, computed once and checkpointed.
 
@@ -282,8 +292,8 @@ def decode_vcf(lines: DataFrame) -> DataFrame:
     Nothing is deduplicated and non-PASS calls stay. Older layouts simply leave
     ccf, gnomad_af_popmax and mane_select NULL.
     """
-    parsed = stage(parsed_lines(lines).select(*LINE_ID, "good", "fatal", *VARIANT_OUT),
-                   "parsed-lines")
+    parsed = stage(parsed_lines(lines).filter("good or fatal").select(
+        *LINE_ID, "good", "fatal", *VARIANT_OUT), "parsed-lines")
     return decode_parsed(parsed, parsed.filter("fatal").select(*FILE_ID).distinct())
 
 

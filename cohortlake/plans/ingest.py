@@ -22,7 +22,7 @@ from cohortlake.operators import vcf as V
 from cohortlake.operators.audit import enforce_quality_gate, quality_checks
 from cohortlake.operators.joins import broadcast_if_small
 from cohortlake.operators.store import CuratedStore, load_samples, load_variants
-from cohortlake.session import scratch_root, stage
+from cohortlake.session import discard_staged, scratch_root, stage
 from cohortlake.sources import landing_directories, list_landing_zone, read_manifests, scan_vcf_files
 
 SUMMARY_COLUMNS = ["landing_dir", "sample_rows", "samples_inserted", "files_found",
@@ -96,7 +96,11 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
     ``gate``, the run ends in ``QualityGateError`` when the loaded tables fail a
     critical check; what was loaded stays for inspection.
     """
-    run_time = run_time or datetime.now(timezone.utc)
+    with discard_staged(store.spark):
+        return _ingest(inputs, store, run_time or datetime.now(timezone.utc), gate)
+
+
+def _ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime, gate: bool) -> IngestReport:
     dirs = inputs.directories
     spark = store.spark
     scratch_root(spark)
@@ -107,7 +111,7 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
     gated = L.files_with_manifest(inventory, clean)
     lines = _in_dirs(inputs.lines, dirs).join(
         broadcast_if_small(gated.select(*V.FILE_ID)), V.FILE_ID, "left_semi")
-    parsed = stage(V.parsed_lines(lines), "parsed-lines")
+    parsed = stage(V.for_loading(V.parsed_lines(lines)), "parsed-lines")
     status = V.file_status(parsed).checkpoint()
     failed = status.filter("failed")
     decoded = V.decode_parsed(parsed, failed)
@@ -145,8 +149,8 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
         F.coalesce("variants_inserted", zero).alias("variants_inserted"),
         F.coalesce("batch_id_mismatches", zero).alias("batch_id_mismatches"),
     ).checkpoint().orderBy("landing_dir")
-    rejected = (parsed.filter(F.col("is_data") & ~F.col("good"))
-                .select(*V.LINE_ID, "n_columns", "n_format_keys", "n_sample_values"))
+    rejected = stage(parsed.filter(F.col("is_data") & ~F.col("good")).select(
+        *V.LINE_ID, "n_columns", "n_format_keys", "n_sample_values"), "rejected-lines", keep=True)
     return IngestReport(
         summary=summary,
         orphan_files=orphans,
@@ -160,13 +164,15 @@ def ingest(inputs: LandingInputs, store: CuratedStore, run_time: datetime | None
 def ingest_batch(spark: SparkSession, landing_root: str, store: CuratedStore, landing_dir: str,
                  run_time: datetime | None = None, gate: bool = False) -> IngestReport:
     """Ingest one landing directory read from files; fails before any write without a manifest."""
-    return ingest(from_landing_zone(spark, landing_root, [landing_dir]), store, run_time, gate)
+    with discard_staged(spark):
+        return ingest(from_landing_zone(spark, landing_root, [landing_dir]), store, run_time, gate)
 
 
 def ingest_landing_zone(spark: SparkSession, landing_root: str, store: CuratedStore,
                         run_time: datetime | None = None, gate: bool = False) -> IngestReport:
     """Ingest every landing directory holding a manifest, as if in name order."""
-    return ingest(from_landing_zone(spark, landing_root), store, run_time, gate)
+    with discard_staged(spark):
+        return ingest(from_landing_zone(spark, landing_root), store, run_time, gate)
 
 
 def append_ingestion_log(report: IngestReport, log_path: str) -> DataFrame:

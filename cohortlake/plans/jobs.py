@@ -29,6 +29,7 @@ from cohortlake.operators import privacy as P
 from cohortlake.operators import store as S
 from cohortlake.operators import vcf as V
 from cohortlake.plans import ingest as I
+from cohortlake.plans.gene_counts import GeneCounts
 from cohortlake.plans.publish import publish_checked
 from cohortlake.schemas import SAMPLES
 from cohortlake.session import new_run_folder
@@ -412,6 +413,15 @@ def cohort_rollup(spark, tables_dir):
     return C.cohort_rollup(*curated(spark, tables_dir))
 
 
+def incremental_gene_summary(spark, tables_dir):
+    """The gene summary as it stood after each batch, added one by one in order of name."""
+    variants = curated(spark, tables_dir)[1]
+    counts = GeneCounts(spark, new_run_folder(spark, "gene-counts"))
+    for row in sorted(variants.select("batch_id").distinct().collect()):
+        counts.add(row.batch_id, variants)
+    return counts.history()
+
+
 def variants_per_sample(spark, tables_dir):
     return C.variants_per_sample(*curated(spark, tables_dir))
 

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders of staged rows that the innermost ``discard_staged`` block deletes.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints (``spark.checkpoint.dir``).
@@ -34,12 +40,35 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/cohortlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def discard_staged(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``stage`` writes inside this block when it ends, but for rows staged to keep."""
+    made: list[str] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def new_staged_folder(spark: SparkSession, purpose: str, keep: bool = False) -> str:
+    """A new folder for staged rows; without ``keep`` a ``discard_staged`` block deletes it."""
+    path, made = new_run_folder(spark, purpose), _staged.get()
+    if made is not None and not keep:
+        made.append(path)
+    return path
+
+
+def stage(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """``df`` written as Parquet under the scratch root and read back.
 
     What is costly or may differ between two scans happens once; later steps read
-    the stored rows, also after an executor is lost.
+    the stored rows, also after an executor is lost. ``keep`` lets them outlive a
+    ``discard_staged`` block.
     """
-    path = new_run_folder(df.sparkSession, purpose)
+    path = new_staged_folder(df.sparkSession, purpose, keep)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Continuous ingest of VCF files as they arrive in a landing zone."""
 
 from cohortlake.streaming.arrivals import start_vcf_arrivals
+from cohortlake.streaming.awaiting import WaitingRoom
 
-__all__ = ["start_vcf_arrivals"]
+__all__ = ["WaitingRoom", "start_vcf_arrivals"]
