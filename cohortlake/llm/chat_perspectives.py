@@ -3,7 +3,8 @@
 A dialogue among several speakers yields as many training examples: in each, one
 participant's turns are the assistant's, all others are users with their names,
 and a mask says which characters the model should learn to write. System messages
-are context for everyone and nobody's perspective.
+are context for everyone and nobody's perspective. Texts and names that contain the
+marks of a turn's beginning or end get a blank in them, so that nobody speaks for others.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.tables import table
+from cohortlake.operators.running import running
 
 UNNAMED = "unknown"
 
@@ -35,25 +37,28 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataF
     ``turns`` has conv_id, turn, role (who speaks) and text. Turns go in order of
     their numbers (null first), equal numbers in order of role and text; a row that
     repeats another counts once. ``part`` numbers the stretches of
-    ``turns_per_example`` turn numbers into which long dialogues fall, so that no
-    dialogue has to fit a task whole. A part that does not begin with a system message
+    ``turns_per_example`` turns into which long dialogues fall, so that no
+    dialogue has to fit a task whole. Turns are counted, whatever their numbers are. A part that does not begin with a system message
     gets the last one before it as its beginning. ``learn`` lists the assistant's stretches of
     ``text``, as start and end in characters, each with its closing mark.
 
     A turn without a role is that of a user named "unknown" and has no perspective
-    of its own; a null text is an empty message. A part in which only the system
+    of its own; a null text is an empty message. A dialogue in which only the system
     speaks, or only speakers without a role, has no participant and yields no row.
-    A participant who is silent in a part has nothing to learn there and gets no row for it.
+    Every participant gets every part; where they are silent, ``learn`` is empty.
     """
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example)
-    rows = turns.select("conv_id", part.alias("part"), F.struct(
-        "turn", F.col("role").alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
-    ).alias("said")).distinct()
+    def plain(c):
+        return F.replace(c, F.lit("<|"), F.lit("< |"))
+
+    rows = turns.select("conv_id", F.struct(
+        "turn", plain(F.col("role")).alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text")
+    ).alias("said"), F.lit(1).alias("one")).distinct()
+    rows = running(rows, ["conv_id"], "said", {"place": ("sum", "one")}).select(
+        "conv_id", F.floor((F.col("place") - 1) / turns_per_example).alias("part"), "said")
     parts = rows.union(_system_messages_in_force(rows)).groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    participants = F.array_distinct(F.filter(
-        F.transform("said", lambda s: s["speaker"]),
-        lambda s: s.isNotNull() & (s != "system")))
-    views = parts.withColumn("speaker", F.explode(participants))
+    participants = rows.select(F.col("conv_id").alias("of"), "said.speaker").filter(
+        "speaker != 'system'").distinct()
+    views = parts.join(participants, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
 
     def head(said):
         name = F.coalesce(said["speaker"], F.lit(UNNAMED))

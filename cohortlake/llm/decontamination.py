@@ -8,7 +8,8 @@ Passages that cannot reach it in any block are dropped with array operations; th
 rest go through block-max WAND, which returns every item at or above it. An item
 counts as found when the passage also repeats its question and its answer.
 
-Words are runs of letters and digits, compared in lower case. Null and empty texts
+Words are runs of letters and digits, compared in lower case; in scripts that write no
+spaces, each character counts as a word. Null and empty texts
 hold no items, and an item without words is never found.
 """
 
@@ -27,13 +28,20 @@ from cohortlake.llm.tables import free_name, share, table
 from cohortlake.llm.text_arrays import PLAIN_WORDS, blocks, shingle_hashes, utf8, word_hashes
 
 ITEMS_PER_INDEX = 2_000
+# Characters of scripts without spaces, and punctuation beyond ASCII.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+FOREIGN_MARKS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF00}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 BLOCK = 4
 K1, B = 1.2, 0.75
 
 
 def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word, number of words before each text)."""
-    data, offsets = utf8(pc.utf8_lower(column.cast(pa.large_string())))
+    column = pc.utf8_lower(column.cast(pa.large_string()))
+    if pc.any(pc.match_substring_regex(column, f"{UNSPACED}|{FOREIGN_MARKS}")).as_py():
+        column = pc.replace_substring_regex(column, FOREIGN_MARKS, " ")
+        column = pc.replace_substring_regex(column, f"({UNSPACED})", r" \1 ")
+    data, offsets = utf8(column)
     return word_hashes(data[offsets[0]:offsets[-1]], offsets - offsets[0], PLAIN_WORDS)
 
 
@@ -183,34 +191,34 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", found: str
     """``docs`` with a column ``found``: the ids of all items that a text contains, in order.
 
     ``items`` has item_id, question and answer. It is indexed in parts of about
-    ITEMS_PER_INDEX items, each small enough to broadcast, and every document is
-    held against each part in turn. ``found`` takes the place of any column so named.
+    ITEMS_PER_INDEX items, each small enough to broadcast, and every document is read
+    once and held against each part in turn. ``found`` takes the place of any column so named.
     """
     items = items.select("item_id", "question", "answer").filter("item_id IS NOT NULL").distinct()
     parts = items.count() // ITEMS_PER_INDEX + 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(parts))
     docs = docs.drop(found).withColumn(found, F.array().cast("array<long>"))
+    indexes = []
     for k in range(parts):
         index = ItemIndex.build(items.filter(part == k).orderBy("item_id").collect())
         if index.items:
-            docs = _find_in_index(docs, index, text, found, (threshold, min_question, min_answer))
-    return docs
+            indexes.append(share(docs.sparkSession, index))
+    return _find_in_indexes(docs, indexes, text, found, (threshold, min_question, min_answer)
+                            ) if indexes else docs
 
 
-def _find_in_index(docs: DataFrame, index: ItemIndex, text: str, found: str,
-                   limits: tuple[float, float, float]) -> DataFrame:
-    shared = share(docs.sparkSession, index)
-
+def _find_in_indexes(docs: DataFrame, indexes: list, text: str, found: str,
+                     limits: tuple[float, float, float]) -> DataFrame:
     def search(batches):
-        index = shared.value
         for batch in batches:
             column, hits = batch.column(text), batch.column(found).to_pylist()
             for a, b in blocks(np.diff(utf8(column)[1])):
                 words, first = hashed_words(column.slice(a, b - a))
-                for t, lo, hi, terms in passages_in_reach(index, words, first, limits[0]):
-                    for item in index.search(terms, limits[0]):
-                        if index.repeats(item, words[lo:hi], *limits[1:]):
-                            hits[a + t] = sorted({*hits[a + t], index.items[item]})
+                for index in (shared.value for shared in indexes):
+                    for t, lo, hi, terms in passages_in_reach(index, words, first, limits[0]):
+                        for item in index.search(terms, limits[0]):
+                            if index.repeats(item, words[lo:hi], *limits[1:]):
+                                hits[a + t] = sorted({*hits[a + t], index.items[item]})
             at = batch.schema.get_field_index(found)
             yield batch.set_column(at, batch.schema.field(at).name,
                                    pa.array(hits, pa.list_(pa.int64())))
@@ -220,7 +228,7 @@ def _find_in_index(docs: DataFrame, index: ItemIndex, text: str, found: str,
 
 def split_answers(benchmark: DataFrame) -> DataFrame:
     """item_id, question, answer: the answer is the last sentence of ``text``, if it has several."""
-    pattern = r"(?s)^(.*[.!?])\s+(\S.*)$"
+    pattern = r"(?s)^(.*(?:[.!?](?=\s)|[\u3002\uFF01\uFF1F]))\s*(\S.*)$"
     answer = F.regexp_extract("text", pattern, 2)
     return benchmark.select("item_id", F.when(answer == "", F.col("text")).otherwise(
         F.regexp_extract("text", pattern, 1)).alias("question"), answer.alias("answer"))

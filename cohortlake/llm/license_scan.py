@@ -21,6 +21,7 @@ from cohortlake.llm.tables import table
 SENTENCES = {
     "mit-notice": "Released under the MIT License",
     "mit-notice-2": "Licensed under the MIT License",
+    "mit-terms": "under the terms of the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of "
                  "this software and associated documentation files (the \"Software\"), to deal in "
                  "the Software without restriction, including without limitation the rights to "
@@ -33,6 +34,11 @@ SENTENCES = {
     "apache-notice-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-comply": "you may not use this file except in compliance with the License",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public "
+                  "License version 2 as published by the Free Software Foundation",
+    "gpl2-notice": "licensed under the GNU General Public License, version 2",
+    "gpl2-notice-2": "under the terms of the GNU General Public License, version 2",
+    "version-2": "version 2 of the License",
     "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU "
                         "General Public License as published by the Free Software Foundation, "
                         "either version 3 of the License, or (at your option) any later version",
@@ -62,6 +68,11 @@ SENTENCES = {
                          "Affero General Public License as published by the Free Software "
                          "Foundation, either version 3 of the License, or (at your option) any "
                          "later version",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose "
+                  "with or without fee is hereby granted",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose "
+                   "with or without fee is hereby granted, provided that the above copyright notice "
+                   "and this permission notice appear in all copies",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose "
                  "with or without fee is hereby granted, provided that the above copyright notice "
                  "and this permission notice appear in all copies",
@@ -76,12 +87,28 @@ SENTENCES = {
                  "modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this "
                   "list of conditions and the following disclaimer",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may "
-                   "be used to endorse or promote products derived from this software without "
+    "bsd-endorse": "may be used to endorse or promote products derived from this software without "
                    "specific prior written permission",
+    "cc-by-name": "Creative Commons Attribution 4.0 International",
+    "cc-by-sa-name": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "cc-by-nc-name": "Creative Commons Attribution-NonCommercial 4.0 International",
+    # Headings of whole licence texts.
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "gpl3-title": "GNU General Public License Version 3, 29 June 2007",
+    "gpl2-title": "GNU General Public License Version 2, June 1991",
+    "lgpl3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "lgpl2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "agpl3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl2-title": "Mozilla Public License Version 2.0 1. Definitions",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl1-title": "Eclipse Public License - v 1.0",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "artistic2-title": "The Artistic License 2.0",
+    "cc0-title": "CC0 1.0 Universal",
 }
 
-# Licences by SPDX identifier and the sentences that establish them, in this order.
+# Licences by SPDX identifier and the sentences that establish them, in this order. Where several
+# rules fit at a place, the one of most sentences counts.
 RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-notice-2"]),
@@ -113,14 +140,42 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source"]),
+    ("MIT", ["mit-terms"]),
+    ("GPL-2.0-only", ["gpl2-terms"]),
+    ("GPL-2.0-only", ["gpl2-notice"]),
+    ("GPL-2.0-only", ["gpl2-notice-2"]),
+    ("GPL-2.0-only", ["gpl-terms", "version-2"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("ISC", ["isc-grant-2"]),
+    ("CC-BY-4.0", ["cc-by-name"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl2.1-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("EPL-2.0", ["epl2-title"]),
+    ("EPL-1.0", ["epl1-title"]),
+    ("BSL-1.0", ["boost-title"]),
+    ("Artistic-2.0", ["artistic2-title"]),
+    ("CC0-1.0", ["cc0-title"]),
 ]
 
+# Every licence named above can also be stated by its identifier.
+for _name in sorted({name for name, _ in RULES if not name.startswith("LicenseRef")}):
+    SENTENCES[f"spdx-{_name}"] = f"SPDX-License-Identifier: {_name}"
+    RULES.append((_name, [f"spdx-{_name}"]))
+
 # Comment marks that are words; all others vanish with the punctuation.
 COMMENT_WORDS = r"(?im)^[ \t]*(rem|dnl)\b"
 # "All rights reserved" in the copyright line above a grant takes nothing back from it.
-RESERVED_ABOVE_GRANT = r" rights-reserved(?= (mit|isc|zlib|bsd)-grant )"
+RESERVED_ABOVE_GRANT = r" rights-reserved(?= (mit|isc|zlib|0?bsd)-grant(-2)? )"
+DENIED = r"(?<!\bnot )(?<!\bnot licensed )(?<!\bnot licensed under )(?<!\bnot licensed under the )"
 # Every known sentence contains one of these words, so other texts need no normalising.
-CLUE = r"(?i)licen[sc]e|permi(t|ssion)|copyright|redistribut|reserved|unencumbered"
+CLUE = r"(?i)licen[sc]e|permi(t|ssion)|copyright|redistribut|reserved|unencumbered|commons|cc0"
 
 
 def normalise(sentence: str) -> str:
@@ -138,15 +193,15 @@ def scan_licenses(docs: DataFrame, text: str = "text",
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """``docs`` with ``license_sentences`` (identifiers in order) and ``licenses`` (distinct).
 
-    Of two rules that start with the same sentences, both may hold. Texts that are
-    null or name no licence get empty lists. ``sentences`` must contain a clue word; where
+    Of rules that start at the same sentence, the longest holds; the next begins behind it.
+    Texts that are null or name no licence get empty lists. ``sentences`` must contain a clue word; where
     one begins with another, the longer counts. One behind "not" states nothing.
     The two columns take the place of any so named.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     known = F.create_map(*[F.lit(x) for i, s in sentences.items() for x in (normalise(s), i)])
     longest_first = sorted(map(normalise, sentences.values()), key=len, reverse=True)
-    anywhere = rf"\b(?<!\bnot )({'|'.join(longest_first)})\b"
+    anywhere = rf"\b{DENIED}({'|'.join(longest_first)})\b"
     found = F.transform(F.regexp_extract_all(_normalised(F.col(text)), F.lit(anywhere), F.lit(1)),
                         lambda s: F.element_at(known, s))
     none = F.array().cast("array<string>")
@@ -154,9 +209,12 @@ def scan_licenses(docs: DataFrame, text: str = "text",
                            .otherwise(none))
     sequence = F.regexp_replace(F.concat(F.lit(" "), F.array_join("license_sentences", " "),
                                          F.lit(" ")), RESERVED_ABOVE_GRANT, "")
-    held = [F.when(sequence.contains(f" {' '.join(ids)} "), F.lit(name)) for name, ids in rules]
+    by_length = sorted({" ".join(ids): name for name, ids in rules}.items(), key=lambda x: -x[0].count(" "))
+    named = F.create_map(*[F.lit(x) for ids, name in by_length for x in (ids, name)])
+    fits = F.regexp_extract_all(sequence, F.lit(
+        rf"(?<= )({'|'.join(re.escape(ids) for ids, _ in by_length)})(?= )"), F.lit(1))
     return docs.withColumn("licenses", F.when(
-        F.size("license_sentences") > 0, F.array_distinct(F.array_compact(F.array(*held))))
+        F.size("license_sentences") > 0, F.array_distinct(F.transform(fits, lambda i: F.element_at(named, i))))
         .otherwise(none))
 
 

@@ -1,8 +1,8 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Validated values (payment cards, phone numbers, IP addresses, social security
-numbers, dates, e-mail names, hexadecimal access tokens) are replaced by others of
-the same format with a keyed Feistel permutation. Under one key, equal values get
+Validated values (payment cards, bank accounts, phone numbers, IP addresses, social
+security numbers, dates, e-mail names, access keys) are replaced by others of the same
+format with a keyed Feistel permutation. Digits are those of ASCII. Under one key, equal values get
 equal pseudonyms in every document and different values different ones, so records
 stay linked while the values are hidden. A pseudonym passes the same validation as
 the value. Numbers that fail it, such as order numbers without a card's check
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
 import secrets
 import unicodedata
@@ -32,16 +33,25 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 # Accents and vowel signs that are characters of their own belong to the letter before them.
 MARKS = "".join(c for c in map(chr, range(0x300, 0xFFFF)) if unicodedata.category(c)[0] == "M")
 
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+          "October", "November", "December"]
+_MONTH = f"(?i:{'|'.join(m if len(m) < 4 else f'{m[:3]}(?:{m[3:]})?' for m in MONTHS)})"
+
 # One value of each kind; every quantifier is bounded or possessive, so scans take linear time.
 PATTERN = re.compile(r"""
     (?P<email>(?<![\wMARKS.%+-])[\wMARKS.%+-]++(?=@[\wMARKS-]++(?:\.[\wMARKS-]++)+))
-  | (?P<secret>(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w))
-  | (?P<phone>(?<!\w)\(?\d{3}\)?[ .-]?\d{3}[.-]\d{4}(?!\w))
-  | (?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<ip>(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\w))
-  | (?P<date>(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?![\w/-]))
-  | (?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}(?:[ ]\d{4}){3})(?!\w))
-""".replace("MARKS", MARKS), re.VERBOSE)
+  | (?P<secret>(?<!\w)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w))
+  | (?P<token>(?<!\w)(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}+)(?!\w))
+  | (?P<iban>(?<!\w)[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?(?!\w))
+  | (?P<phone>(?<!\w)\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}(?!\w)
+             |(?<![\w+])\+(?:[0-9]{8,15}|[0-9]{1,3}(?:[ .-]\(?[0-9]{1,4}\)?){2,5})(?!\w))
+  | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))
+  | (?P<ip>(?<![\w.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?!\.?\w))
+  | (?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]{0,4}:)[0-9A-Fa-f:]{7,39}+(?![\w:]))
+  | (?P<date>(?<![\w/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4}
+             |[0-9]{1,2}[ ]MONTH,?[ ][0-9]{4}|MONTH[ ][0-9]{1,2},?[ ][0-9]{4})(?![\w/-]))
+  | (?P<card>(?<!\w)(?:[0-9]{13,19}|[0-9]{4}(?:-[0-9]{4}){3}|[0-9]{4}(?:[ ][0-9]{4}){3})(?!\w))
+""".replace("MARKS", MARKS).replace("MONTH", _MONTH), re.VERBOSE)
 
 
 def permute(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -124,30 +134,58 @@ def _email(value: str, key: bytes) -> str:
 
 
 def _date(value: str, key: bytes) -> str | None:
-    """Another date in the order of ``value``: year first, else day first if that is a date.
+    """Another date, written like ``value``; a date has one pseudonym in all its forms.
 
-    Dates that only make sense with the month first get others of which that is true.
+    Numbers with the year last have the day first, unless only the month can be. Days over 12
+    get days over 12, so the pseudonym is read in the same order.
     """
-    parts = list(map(int, re.split(r"[-/.]", value)))
-    iso, month_first = value[4] == "-", parts[1] > 12
-    year, month, day = parts if iso else (parts[2], *(parts[:2] if month_first else parts[1::-1]))
+    parts = re.findall("[0-9]+|[A-Za-z]+", value)
+    order = "ymd" if len(parts[0]) == 4 and parts[0].isdigit() else "mdy" if (
+        parts[0].isalpha() or parts[1].isdigit() and int(parts[1]) > 12) else "dmy"
+    month = next((i for i, m in enumerate(MONTHS, 1) for p in parts if p[:3].title() == m[:3]), None)
+    number = {o: month if p.isalpha() else int(p) for o, p in zip(order, parts)}
     try:
-        n = dt.date(year, month, day).toordinal() - FIRST_DAY
+        day = dt.date(number["y"], number["m"], number["d"])
     except ValueError:
         return None
+    n = day.toordinal() - FIRST_DAY
     if not 0 <= n < DAYS:
         return None
 
     def valid(d):
         n = d[0] * 271 + d[1]
-        return n < DAYS and (iso or not month_first
-                             or dt.date.fromordinal(FIRST_DAY + n).day > 12)
+        return n < DAYS and (dt.date.fromordinal(FIRST_DAY + n).day > 12) == (day.day > 12)
 
     a, b = _walk([n // 271, n % 271], [270, 271], key, valid)
     new = dt.date.fromordinal(FIRST_DAY + a * 271 + b)
-    order = "%m{0}%d{0}%Y" if month_first else "%d{0}%m{0}%Y"
-    return new.isoformat() if iso else new.strftime(order.format(
-        next(c for c in value if not c.isdigit())))
+    name = MONTHS[new.month - 1]
+    text = {"y": f"{new.year}", "d": f"{new.day:02}" if month is None else f"{new.day}",
+            "m": f"{new.month:02}"}
+    if month is not None:
+        written = next(p for p in parts if p.isalpha())
+        text["m"] = name if len(written) > 3 else name[:3]
+    new_parts = iter([text[o] for o in order])
+    return re.sub("[0-9]+|[A-Za-z]+", lambda _: next(new_parts), value)
+
+
+def _iban(value: str, key: bytes) -> str | None:
+    """Another account of the same country, with its own check digits."""
+    def remainder(account: str, head: str) -> int:
+        return int("".join(str(int(c, 36)) for c in account.replace(" ", "") + head)) % 97
+
+    if remainder(value[4:], value[:4]) != 1:
+        return None
+    account = _characters(value[4:], key) or value[4:]
+    return f"{value[:2]}{98 - remainder(account, value[:2] + '00'):02}{account}"
+
+
+def _ipv6(value: str, key: bytes) -> str | None:
+    try:
+        n = int(ipaddress.IPv6Address(value))
+    except ValueError:
+        return None
+    new = permute([n >> 16 * i & 0xFFFF for i in range(8)], [1 << 16] * 8, key)
+    return str(ipaddress.IPv6Address(sum(s << 16 * i for i, s in enumerate(new))))
 
 
 @lru_cache(maxsize=100_000)
@@ -165,9 +203,17 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return ".".join(map(str, permute(octets, [256] * 4, key))) if max(octets) < 256 else None
     if kind == "secret":
         digits = "0123456789abcdef" if value == value.lower() else "0123456789ABCDEF"
-        return "".join(digits[s] for s in permute([digits.index(c) for c in value],
-                                                  [16] * len(value), key))
-    return _email(value, key) if kind == "email" else _characters(value, key)
+        pieces = [value[i:i + 64] for i in range(0, len(value), 64)]
+        return "".join(digits[s] for piece in pieces for s in permute(
+            [digits.index(c) for c in piece], [16] * len(piece), key))
+    if kind == "token":  # what it begins with tells its kind
+        pieces = [value[i:i + 64] for i in range(4, len(value), 64)]
+        return value[:4] + "".join(_characters(piece, key) for piece in pieces)
+    if kind == "phone":  # no number begins with 0 behind a plus
+        return _characters(value, key, lambda d: value[0] != "+" or d[0] > 0)
+    if kind in ("email", "iban", "ipv6"):
+        return {"email": _email, "iban": _iban, "ipv6": _ipv6}[kind](value, key)
+    return _characters(value, key)
 
 
 def replace_values(text: str, key: bytes) -> tuple[str, list[dict]]:

@@ -2,7 +2,7 @@
 
 Terms are runs of ASCII letters and of characters beyond ASCII, with A-Z lower-cased.
 Each task indexes its documents in memory, block by block: when a block holds
-``max_postings`` pairs of source and term, it leaves as a run sorted by term. Spark
+``max_postings`` pairs of source and term, it leaves as one run a source, sorted by term. Spark
 deals the runs to shards by a hash of the term and merges them there into frequencies.
 
 Sources are compared by smoothed shares p and q of every term, in units of 1e-9, as the
@@ -44,7 +44,7 @@ def _term_lists(text: bytes):
 
 
 def index_blocks(docs: DataFrame, max_postings: int = 500_000) -> DataFrame:
-    """(lang, source, term, n, docs): runs of term counts, each sorted by term.
+    """(lang, source, term, n, docs): runs of a source's term counts, each sorted by term.
 
     ``docs`` has text, lang and source, none of them null. A term's counts in a source
     are the sums over all runs; ``docs`` counts the documents that hold it.
@@ -52,14 +52,19 @@ def index_blocks(docs: DataFrame, max_postings: int = 500_000) -> DataFrame:
     limit = share(docs.sparkSession, max_postings)
 
     def run(index):
-        rows = sorted((term, *group, n, seen[term]) for group, (counts, seen) in index.items()
-                      for term, n in counts.items())
-        for at in range(0, len(rows), 50_000):
-            term, lang, source, n, held = zip(*rows[at:at + 50_000])
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array(lang, pa.string()), "source": pa.array(source, pa.string()),
-                "term": pa.array(term, pa.binary()).cast(pa.string()),
-                "n": pa.array(n, pa.int64()), "docs": pa.array(held, pa.int64())})
+        columns = ([], [], [], [], [])
+        for (lang, source), (counts, seen) in index.items():
+            terms = sorted(counts)
+            for column, values in zip(columns, ([lang] * len(terms), [source] * len(terms), terms,
+                                                map(counts.get, terms), map(seen.get, terms))):
+                column.extend(values)
+        lang, source, term, n, held = columns
+        run = pa.RecordBatch.from_pydict({
+            "lang": pa.array(lang, pa.string()), "source": pa.array(source, pa.string()),
+            "term": pa.array(term, pa.binary()).cast(pa.string()),
+            "n": pa.array(n, pa.int64()), "docs": pa.array(held, pa.int64())})
+        for at in range(0, len(run), 50_000):
+            yield run.slice(at, 50_000)
 
     def count(batches):
         index, size = {}, 0

@@ -19,7 +19,7 @@ from cohortlake.llm.tables import stage, table
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-DEPTH = 6  # segments deeper than this count as one wildcard
+LEVELS_AT_ONCE = 6  # levels of the tree that are worked out before the templates are stored
 MANY = 20  # a place with more names than this is variable
 SMOOTHING = 5.0
 DEVIATIONS = 2.0  # standard deviations by which a branch may differ from its siblings by chance
@@ -54,9 +54,7 @@ def _segments(path: Column) -> Column:
     """Path segments with plain variable ones already generalised."""
     variable = r"^[\d._-]+(\.\w+)?$|^(?=.*\d)[\w-]{16,}$|^[0-9a-fA-F-]{8,}$"
     parts = F.split(F.regexp_replace(path, "^/|/$", ""), "/")
-    deep = F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(
-        F.lit(WILDCARD)))).otherwise(parts)
-    return F.transform(deep, lambda s: F.when(s.rlike(variable), F.lit(WILDCARD)).otherwise(s))
+    return F.transform(parts, lambda s: F.when(s.rlike(variable), F.lit(WILDCARD)).otherwise(s))
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
@@ -69,7 +67,10 @@ def path_templates(urls: DataFrame) -> DataFrame:
     shapes = urls.groupBy("host", "segments").agg(F.count("label").alias("labelled"),
                                                   F.coalesce(F.sum("label"), F.lit(0)).alias("blocked"))
     shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    deepest = urls.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(deepest):
+        if level and level % LEVELS_AT_ONCE == 0:
+            shapes = stage(shapes, "path-templates")
         name = F.get("segments", F.lit(level))
         shapes = shapes.withColumn("name", name)
         places = shapes.groupBy("host", "template", "name").agg(F.lit(1).alias("one")).groupBy(

@@ -147,9 +147,9 @@ def test_later_parts_begin_with_the_system_message_in_force(spark):
     got = {(r.part, r.speaker): r.text for r in rows if r.conv_id == 1}
     assert len(rows) == 2 * len(got)
     begins = {k: t.split("<|end|>")[0].removeprefix("<|system|>\n") for k, t in got.items()}
-    assert begins == {(0, "ann"): "old", (1, "bob"): "old", (2, "ann"): "new", (3, "ann"): "new",
-                      (4, "bob"): "last"}
-    assert got[4, "bob"].count("<|system|>") == 1
+    assert begins == {(p, s): said for p, said in enumerate(["old", "old", "new", "last"])
+                      for s in ("ann", "bob")}
+    assert [got[p, "bob"].count("<|system|>") for p in range(4)] == [1, 2, 1, 1]
 
 
 @pytest.mark.parametrize("length", [10, 11, 15, 20, 25, 30])
