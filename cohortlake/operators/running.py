@@ -32,7 +32,7 @@ def running(rows: DataFrame, group: list[str], order: str, totals: dict[str, tup
         *[_TOTALS[kind][0](column).alias(name) for name, (kind, column) in totals.items()])
     # Only the first group of a task can have begun before it, so this has a row per task at most.
     carried = per_task.select(
-        "task_no", *group, F.count(F.lit(1)).over(earlier).alias("tasks_before"),
+        F.col("task_no").alias("task_no_before"), *[F.col(g).alias(f"{g}_before") for g in group], F.count(F.lit(1)).over(earlier).alias("tasks_before"),
         *[_TOTALS[kind][0](name).over(earlier).alias(f"{name}_before")
           for name, (kind, _) in totals.items()]).filter("tasks_before > 0").drop("tasks_before")
 
@@ -41,6 +41,7 @@ def running(rows: DataFrame, group: list[str], order: str, totals: dict[str, tup
 
     with_own = rows.select("*", *[_TOTALS[kind][0](column).over(own).alias(f"{name}_own")
                                   for name, (kind, column) in totals.items()])
-    return with_own.join(F.broadcast(carried), ["task_no", *group], "left").select(
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_before")) for c in ("task_no", *group)]
+    return with_own.join(F.broadcast(carried), same, "left").select(
         *[c for c in rows.columns if c != "task_no"],
         *[total(name, *what) for name, what in totals.items()])
