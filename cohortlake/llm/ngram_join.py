@@ -4,9 +4,9 @@ Two documents link when their sets of shingles have a Jaccard similarity of at
 least the threshold. The join is done on groups of similar documents:
 
 1. Equal sets are represented by one of them. Sets whose min-hash values agree in
-   four places, in one of 32 bands, share a bucket. Links join sets that share
-   at least two buckets, but for a chance of about one in a million at a
-   similarity of 0.8 and far less above it.
+   four places, in one of the bands, share a bucket. There are as many bands as it
+   takes for linked sets to share two buckets or more: the chance that they don't is
+   at most two in a million at the threshold and far less above it.
 2. A shingle found in one set only is no part of any overlap. Sets left with too few
    others to reach the threshold are done.
 3. Within each bucket, sets are compared with the one that has the largest share of
@@ -31,13 +31,22 @@ from cohortlake.llm.text_arrays import (
     SPACED_WORDS, blocks, mix, run_hashes, shingle_hashes, utf8, word_hashes,
 )
 
-BANDS, ROWS_PER_BAND = 32, 4
+ROWS_PER_BAND = 4
+MISSED = 2e-6
 
 
-def band_factors(seed: int = 3) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands that let no more than MISSED of the pairs at the threshold share fewer than two."""
+    p, bands = (percent / 100) ** ROWS_PER_BAND, 2
+    while (1 - p) ** bands + bands * p * (1 - p) ** (bands - 1) > MISSED:
+        bands += 1
+    return bands
+
+
+def band_factors(bands: int, seed: int = 3) -> np.ndarray:
     """Odd numbers; multiplying by each gives another random order of hashes."""
     rng = np.random.default_rng(seed)
-    return rng.integers(0, 1 << 63, BANDS * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) \
+    return rng.integers(0, 1 << 63, bands * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) \
         + np.uint64(1)
 
 
@@ -50,13 +59,14 @@ def text_shingles(column: pa.Array, width: int):
         yield a, *shingle_hashes(words, first, width)
 
 
-def shingle_bands(texts: DataFrame, key: list[str], width: int) -> DataFrame:
+def shingle_bands(texts: DataFrame, key: list[str], width: int, bands_wanted: int) -> DataFrame:
     """For rows of ``key`` and text: key, n_shingles, digest of the set, and its bands."""
 
-    shared = share(texts.sparkSession, band_factors())
+    shared = share(texts.sparkSession, band_factors(bands_wanted))
 
     def sketch(batches):
         factors = shared.value
+        n_bands = len(factors) // ROWS_PER_BAND
         for batch in batches:
             for a, hashes, bounds in text_shingles(batch.column("text"), width):
                 rows = len(bounds) - 1
@@ -68,9 +78,9 @@ def shingle_bands(texts: DataFrame, key: list[str], width: int) -> DataFrame:
                 if len(full):
                     for k, factor in enumerate(factors):
                         least[full, k] = np.minimum.reduceat(hashes * factor, bounds[:-1][full])
-                ends = np.arange(rows * BANDS + 1) * ROWS_PER_BAND
-                bands = run_hashes(least.reshape(-1), ends[:-1], ends[1:]).reshape(rows, BANDS)
-                bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                ends = np.arange(rows * n_bands + 1) * ROWS_PER_BAND
+                bands = run_hashes(least.reshape(-1), ends[:-1], ends[1:]).reshape(rows, n_bands)
+                bands = mix(bands + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     *[batch.column(k).slice(a, rows) for k in key],
                     pa.array([len(d) for d in distinct], pa.int64()),
@@ -123,7 +133,7 @@ def similar_groups(texts: DataFrame, key: list[str], width: int = 5, percent: in
     to nothing.
     """
     texts = texts.select(*key, "text")
-    every = stage_with_row_ids(shingle_bands(texts, key, width), "shingle-bands")
+    every = stage_with_row_ids(shingle_bands(texts, key, width, bands_for(percent)), "shingle-bands")
     with Scratch(texts.sparkSession) as scratch:
         first = scratch.stage(every.filter("n_shingles > 0").groupBy("digest").agg(
             F.min("row_id").alias("rep")))
@@ -205,10 +215,14 @@ def _open_groups(candidates: DataFrame, grouped: DataFrame, sets: DataFrame, per
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, the first that was read."""
+    """``docs`` with one document of each group of similar ones, that of the smallest doc_id."""
     docs, key = identified(docs, "rows")
-    copies = similar_groups(docs, key, width, percent).filter(
-        F.col("row_id") != F.col("group")).select(*key)
+    groups = similar_groups(docs, key, width, percent)
+    several = groups.filter(F.col("row_id") != F.col("group")).select("group").distinct()
+    groups = groups.join(several, "group", "left_semi").join(
+        docs.select(*key, F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", *key).alias("place")), key)
+    first = groups.groupBy("group").agg(F.min("place").alias("first"))
+    copies = groups.join(first, "group").filter("place != first").select(*key)
     return docs.join(copies.hint("merge"), key, "left_anti").drop(*key)
 
 

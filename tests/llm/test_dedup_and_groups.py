@@ -25,6 +25,27 @@ def test_longest_row_of_equal_texts_stays(spark, documents):
     assert again.filter("kept").count() == 0 and index.rows().count() == 2
 
 
+def test_a_delivery_can_be_run_again(spark, documents):
+    index = E.new_index(spark)
+    first, second = documents((1, "a"), (2, "b"), (3, "a")), documents((4, "b"), (5, "c"), (6, "c"))
+    for _ in range(2):  # as if the kept documents of the first run had been lost
+        assert sorted(r.doc_id for r in E.drop_exact_copies(first, index, "one").collect()) == [1, 2]
+    for _ in range(2):
+        assert [r.doc_id for r in E.drop_exact_copies(second, index, "two").collect()] == [5]
+    assert E.drop_exact_copies(first, index, "three").count() == 0 and index.rows().count() == 3
+
+
+def test_bands_follow_from_the_threshold(spark, documents):
+    assert J.bands_for(85) <= J.bands_for(80) <= 32 < J.bands_for(50)
+    rng = random.Random(2)
+    texts = []
+    for i in range(0, 400, 2):  # pairs at a similarity just above 0.5
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(60)]
+        texts += [" ".join(words), " ".join(words[:41] + [f"v{i}x{j}" for j in range(19)])]
+    kept = J.drop_near_copies(documents(*enumerate(texts)).repartition(5), width=1, percent=50)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 400, 2))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_exact_duplicates_match_sql(spark, data_root, folder):
     tables = str(data_root / folder)
