@@ -319,8 +319,8 @@ def researcher_view(samples: DataFrame) -> DataFrame:
     return samples.drop("patient_id", "notes", "ingested_at")
 
 
-def shift_collection_dates(samples: DataFrame, secret: str, max_days: int = 180) -> DataFrame:
-    """Collection dates moved by a keyed per-patient offset of -max_days..max_days days.
+def date_shift(secret: str, max_days: int = 180) -> Column:
+    """A keyed per-patient offset of -max_days..max_days days.
 
     The offset is derived from SHA-256 of the secret and the patient id, so all
     dates of one patient move together and intervals between them are kept;
@@ -330,6 +330,11 @@ def shift_collection_dates(samples: DataFrame, secret: str, max_days: int = 180)
     who = F.coalesce(F.concat(F.lit("p:"), F.col("patient_id")),
                      F.concat(F.lit("s:"), F.col("sample_id"), F.lit("\x00"), F.col("batch_id")))
     digest = F.sha2(F.concat(F.lit(secret), F.lit("\x00"), who), 256)
-    offset = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % (2 * max_days + 1)
-              - max_days).cast("int")
-    return samples.select(*SAMPLE_KEY, F.date_add("collection_date", offset).alias("shifted_date"))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % (2 * max_days + 1)
+            - max_days).cast("int")
+
+
+def shift_collection_dates(samples: DataFrame, secret: str, max_days: int = 180) -> DataFrame:
+    """Collection dates moved by each patient's ``date_shift``."""
+    return samples.select(*SAMPLE_KEY, F.date_add("collection_date", date_shift(secret, max_days))
+                          .alias("shifted_date"))

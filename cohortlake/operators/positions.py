@@ -6,6 +6,8 @@ variant's own key is returned. Regions cover the positions start_pos + 1 to end_
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,14 +157,14 @@ def _shared_length(a: Column, b: Column, piece) -> Column:
     return F.when(most > 0, F.coalesce(F.array_min(differs) - 1, most)).otherwise(0)
 
 
-def normalized_variants(variants: DataFrame) -> DataFrame:
+def normalized_variants(variants: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """One row per alternate allele, trimmed of the bases that it shares with the reference.
 
     Shared bases go at the end first, then at the start, and each allele keeps one. Empty
     parts of ``alt`` are left out but counted. Alleles with anything but the letters A, C,
-    G, T and N stay as written.
+    G, T and N stay as written. The columns ``kept`` follow as they are.
     """
-    rows = variants.select(*VARIANT_KEY, F.posexplode(F.split("alt", ",")).alias("place", "allele")
+    rows = variants.select(*VARIANT_KEY, *kept, F.posexplode(F.split("alt", ",")).alias("place", "allele")
                            ).filter("allele != ''")
     bases = F.col("ref").rlike(r"^[ACGTNacgtn]+\z") & F.col("allele").rlike(r"^[ACGTNacgtn]+\z")
     rows = rows.withColumns({"bases": bases, "a": F.when(bases, F.upper("ref")).otherwise(F.col("ref")),
@@ -177,4 +179,4 @@ def normalized_variants(variants: DataFrame) -> DataFrame:
     return rows.select(*VARIANT_KEY, (F.col("place") + 1).alias("allele_no"),
                        (F.col("pos") + F.col("head")).alias("norm_pos"),
                        F.substring(a, F.col("head") + 1, F.length(a)).alias("norm_ref"),
-                       F.substring(b, F.col("head") + 1, F.length(b)).alias("norm_alt"))
+                       F.substring(b, F.col("head") + 1, F.length(b)).alias("norm_alt"), *kept)

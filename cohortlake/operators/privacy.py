@@ -39,20 +39,26 @@ def scrub_notes(samples: DataFrame) -> DataFrame:
         *SAMPLE_KEY, "notes", (~F.col("notes").eqNullSafe(F.col("written"))).alias("changed"))
 
 
+def with_patients_alike(rows: DataFrame, facts: list[str]) -> DataFrame:
+    """``rows`` with ``n_patients``, the number of patients that agree with a row in all ``facts``.
+
+    NULL agrees with NULL only. Each row without a patient id counts as a patient of its own.
+    """
+    patients = (rows.groupBy(*facts, "patient_id").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(*facts).agg(F.sum(F.when(F.col("patient_id").isNull(), F.col("n"))
+                                           .otherwise(1)).alias("n_patients")))
+    patients = patients.select(*[F.col(c).alias("of_" + c) for c in facts], "n_patients")
+    same = [F.col(c).eqNullSafe(F.col("of_" + c)) for c in facts]
+    return rows.join(patients, same).select(*rows.columns, "n_patients")
+
+
 def reidentification_risk(samples: DataFrame) -> DataFrame:
     """Per sample row, how many patients share its tissue, diagnosis and month of collection.
 
     One means that the three facts single the patient out. Diagnoses are compared
-    without regard to case and outer white space; NULL agrees with NULL only. Each
-    row without a patient id counts as a patient of its own.
+    without regard to case and outer white space.
     """
-    facts = ["tissue", "diagnosis", "month"]
     rows = samples.select(*SAMPLE_KEY, "patient_id", "tissue",
                           F.lower(strip(F.col("diagnosis"))).alias("diagnosis"),
                           F.trunc("collection_date", "month").alias("month"))
-    patients = (rows.groupBy(*facts, "patient_id").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy(*facts).agg(F.sum(F.when(F.col("patient_id").isNull(), F.col("n"))
-                                           .otherwise(1)).alias("n_patients")))
-    patients = patients.select(*[F.col(c).alias("of_" + c) for c in facts], "n_patients")
-    same = [F.col(c).eqNullSafe(F.col("of_" + c)) for c in facts]
-    return rows.join(patients, same).select(*SAMPLE_KEY, "n_patients")
+    return with_patients_alike(rows, ["tissue", "diagnosis", "month"]).select(*SAMPLE_KEY, "n_patients")

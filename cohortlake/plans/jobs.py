@@ -20,19 +20,21 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import associations, positions
+from cohortlake.operators import associations, maf, positions
 from cohortlake.operators import audit as A
 from cohortlake.operators import cohort as C
 from cohortlake.operators import landing as L
 from cohortlake.operators import manifest as M
 from cohortlake.operators import privacy as P
+from cohortlake.operators import profile
 from cohortlake.operators import store as S
 from cohortlake.operators import vcf as V
 from cohortlake.plans import ingest as I
 from cohortlake.plans.gene_counts import GeneCounts
+from cohortlake.plans import redeliveries, release
 from cohortlake.plans.publish import publish_checked
 from cohortlake.schemas import SAMPLES
-from cohortlake.session import new_run_folder
+from cohortlake.session import new_run_folder, stage
 from cohortlake.sources import read_for_parsing, read_table
 
 
@@ -312,6 +314,22 @@ def publish_checked_batches(spark, tables_dir):
                            inputs.directories, datetime.now(timezone.utc))
 
 
+def apply_redeliveries(spark, tables_dir):
+    """What the files held now change in the earlier variants, written as a new version of the store."""
+    clean = M.clean_manifest(raw_manifest(spark, tables_dir))
+    files = L.files_with_manifest(inventory(spark, tables_dir), clean).select(*V.FILE_ID)
+    parsed = stage(V.for_loading(V.parsed_lines(vcf_lines(spark, tables_dir))), "parsed-lines")
+    failed = V.file_status(parsed).filter("failed").select(
+        *V.FILE_ID, V.sample_of(F.col("file_name")).alias("sample_id")).checkpoint()
+    decoded = V.decode_parsed(parsed.join(files, V.FILE_ID, "left_semi"), failed)
+    batches = sorted(r[0] for r in table(spark, tables_dir, "landing_files")
+                     .select("landing_dir").distinct().collect())
+    return redeliveries.apply_redeliveries(
+        table(spark, tables_dir, "curated_samples"), table(spark, tables_dir, "curated_variants"),
+        decoded, failed, batches, S.CuratedStore(spark, new_run_folder(spark, "redelivered")),
+        datetime.now(timezone.utc))
+
+
 # --- cohort queries on the curated tables -------------------------------------------
 
 def variants_with_samples(spark, tables_dir):
@@ -454,10 +472,35 @@ def shift_collection_dates(spark, tables_dir, secret: str | None = None):
 
     Whoever knows the secret can undo the shifts, so there is no default.
     """
+    return C.shift_collection_dates(curated(spark, tables_dir)[0], _date_shift_secret(spark, secret))
+
+
+def _date_shift_secret(spark, secret):
     secret = secret or spark.conf.get(DATE_SHIFT_SECRET_CONF, None)
     if not secret:
         raise ValueError(f"set {DATE_SHIFT_SECRET_CONF} to a secret of your own")
-    return C.shift_collection_dates(curated(spark, tables_dir)[0], secret)
+    return secret
+
+
+def research_release(spark, tables_dir, secret: str | None = None, k: int = 5):
+    """The samples of a release in which at least ``k`` patients share what is known of each.
+
+    Dates are shifted as in ``shift_collection_dates``.
+    """
+    return release.research_release(*curated(spark, tables_dir), new_run_folder(spark, "research-release"),
+                                    _date_shift_secret(spark, secret), datetime.now(timezone.utc), k)
+
+
+def export_maf(spark, tables_dir):
+    """The passing variants in Mutation Annotation Format, also written as tab-separated text."""
+    rows = maf.mutation_annotations(curated(spark, tables_dir)[1])
+    maf.write_maf(rows, new_run_folder(spark, "maf"))
+    return rows
+
+
+def profile_curated_tables(spark, tables_dir):
+    samples, variants = curated(spark, tables_dir)
+    return profile.profile_tables({"samples": samples, "variants": variants})
 
 
 def batch_row_counts(spark, tables_dir):

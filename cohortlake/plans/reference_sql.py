@@ -402,6 +402,22 @@ SELECT * FROM (
   WHERE o.rk = 1)
 WHERE len(differing_columns) > 0""", MANIFEST_CTE, VCF_CTE, LANDING_CTE)
 
+apply_redeliveries = _with(f"""
+SELECT sample_id, batch_id, chrom, pos, ref, alt, change, before AS vaf_before,
+       CASE change WHEN 'kept' THEN before WHEN 'withdrawn' THEN NULL ELSE after END AS vaf_after
+FROM (
+  SELECT sample_id, batch_id, chrom, pos, ref, alt, s.vaf AS before, o.vaf AS after,
+         CASE WHEN s.pos IS NULL THEN 'inserted'
+              WHEN o.pos IS NOT NULL
+                THEN CASE WHEN {" OR ".join(f"o.{c} IS DISTINCT FROM s.{c}" for c in _COMPARED)}
+                          THEN 'corrected' ELSE 'kept' END
+              WHEN (sample_id, batch_id) IN (SELECT (sample_id, batch_id) FROM offered)
+               AND (sample_id, batch_id) NOT IN (SELECT (split_part(file_name, '.', 1), landing_dir)
+                                                 FROM status WHERE first_fatal_line IS NOT NULL)
+                THEN 'withdrawn' ELSE 'kept' END AS change
+  FROM curated_variants s FULL JOIN (SELECT * FROM offered WHERE rk = 1) o
+       USING (sample_id, batch_id, chrom, pos, ref, alt))""", MANIFEST_CTE, VCF_CTE, LANDING_CTE)
+
 # --- the store after ingesting every landing directory ---------------------------------------
 
 STORE_CTE = f"""
