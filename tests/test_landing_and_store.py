@@ -109,6 +109,12 @@ def test_line_numbers_survive_file_splits(spark, workdir):
     assert {r.line_no: r.line for r in got} == want
 
 
+def test_names_are_read_from_paths_once_per_split(spark, zone):
+    scan = scan_vcf_files(spark, zone)
+    assert "regexp" not in scan._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.file_name for r in scan.filter("landing_dir = 'batch_2026_05'").collect()} >= {"S-4.somatic.vcf"}
+
+
 def test_ingest_is_idempotent_and_first_write_wins(spark, zone, workdir):
     store = S.CuratedStore(spark, os.path.join(workdir, "store"))
     first = {r.landing_dir: r for r in I.ingest_landing_zone(spark, zone, store).summary.collect()}
