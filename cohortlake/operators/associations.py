@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.operators.positions import PASS, SITE, _carriers
@@ -13,6 +13,10 @@ from cohortlake.session import stage
 
 # Genes of a sample that are paired with as many others in one step.
 GENES_AT_ONCE = 1000
+# Sites of more specimens than this are compared by matrix products.
+COMMON = 100
+# Specimens of a block; a task compares two blocks.
+SPECIMENS_AT_ONCE = 8192
 
 
 def fisher_p(n: int, n_a: int, n_b: int, n_both: int) -> float:
@@ -93,45 +97,112 @@ def co_mutated_genes(variants: DataFrame, impacts: tuple[str, ...] = ("HIGH", "M
                     "p_value", "q_value"))
 
 
+def _matrix(row_no: np.ndarray, sites: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
+    """Ones where a specimen has one of ``columns``, which are in ascending order."""
+    found = np.minimum(np.searchsorted(columns, sites), len(columns) - 1)
+    has = columns[found] == sites
+    ones = np.zeros((n_rows, len(columns)), np.float32)
+    ones[row_no[has], found[has]] = 1
+    return ones
+
+
+def _common_matches(specimens: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b, n_shared): pairs of specimens that are similar by their common sites alone.
+
+    ``specimens`` (id, n, common) have n sites, of which ``common`` are the common ones. Blocks of
+    them are compared by matrix products, so pairs that don't match take neither memory nor disk.
+    Blocks hold specimens with alike numbers of sites; those with too many to match are left out.
+    """
+    least = min_similarity / (1 + min_similarity)
+    place = F.monotonically_increasing_id()  # counts from 0 in each task, with its number above bit 33
+    able = specimens.filter(F.size("common") >= F.greatest(F.col("n") * F.lit(min_similarity) - 1e-9, F.lit(1)))
+    blocks = stage(able.repartitionByRange("n", "id").sortWithinPartitions("n", "id")
+                   .withColumn("block", F.floor(place / SPECIMENS_AT_ONCE)).groupBy("block").agg(
+        F.collect_list(F.struct("id", "n", "common")).alias("rows"), F.min("n").alias("n"),
+        F.max(F.size("common")).alias("most")), "specimen-blocks")
+    a = blocks.select(*[F.col(c).alias(c + "_a") for c in blocks.columns])
+    b = blocks.select(*[F.col(c).alias(c + "_b") for c in blocks.columns])
+    may_match = (F.col("block_a") <= F.col("block_b")) & (
+        F.least("most_a", "most_b") >= (F.col("n_a") + F.col("n_b")) * F.lit(least) - 1e-9)
+    n_pairs = a.drop("rows_a").crossJoin(b.drop("rows_b")).filter(may_match).count()
+
+    def compare(batches):
+        for batch in batches:
+            for left, right in zip(batch.column("rows_a"), batch.column("rows_b")):
+                yield from compare_blocks(left.values, right.values)
+
+    def compare_blocks(left, right):
+        (id_a, n_a, no_a, sites_a), (id_b, n_b, no_b, sites_b) = [
+            (x.field("id").to_numpy(), x.field("n").to_numpy(),
+             np.repeat(np.arange(len(x)), x.field("common").value_lengths().to_numpy()),
+             x.field("common").flatten().to_numpy()) for x in (left, right)]
+        shared = np.intersect1d(sites_a, sites_b)
+        for start in range(0, len(id_a), 1024):
+            rows = slice(start, start + 1024)
+            own = (no_a >= start) & (no_a < start + 1024)
+            overlap = np.zeros((len(id_a[rows]), len(id_b)), np.float32)
+            for i in range(0, len(shared), 1024):
+                columns = shared[i:i + 1024]
+                overlap += _matrix(no_a[own] - start, sites_a[own], columns, len(overlap)) @ _matrix(
+                    no_b, sites_b, columns, len(id_b)).T
+            enough = (n_a[rows] * least - 0.01).astype(np.float32)[:, None] + (n_b * least).astype(np.float32)
+            i, j = np.nonzero((overlap >= enough) & (overlap > 0))
+            n, first, second = overlap[i, j].astype(np.int64), id_a[rows][i], id_b[j]
+            similar = n / (n_a[rows][i] + n_b[j] - n) >= min_similarity
+            # Within a block each pair comes up in both orders.
+            similar &= (first < second) | ((id_a[0] != id_b[0]) & (first != second))
+            yield pa.RecordBatch.from_arrays([pa.array(c[similar]) for c in (
+                np.minimum(first, second), np.maximum(first, second), n)], names=["a", "b", "n_shared"])
+
+    return a.crossJoin(b).filter(may_match).select("rows_a", "rows_b").repartition(max(n_pairs, 1)).mapInArrow(
+        compare, "a long, b long, n_shared long")
+
+
 def sample_matches(samples: DataFrame, variants: DataFrame, min_similarity: float = 0.1) -> DataFrame:
     """Specimens of different patients whose passing sites overlap by ``min_similarity`` or more.
 
     Similarity is the number of shared sites over that of all sites of both. Specimens that
     have a patient in common are left out; one without a known patient is compared with all.
 
-    Two similar specimens share one of their rarest sites: of n sites, all but the
-    ``min_similarity`` * n most common ones. Only specimens that do, and whose numbers of
-    sites allow the similarity, are compared in full, so common sites bring few together.
+    Specimens that share a site which few have are paired through it. Sites of more than
+    ``COMMON`` specimens would pair nearly all with each other: they are compared in blocks,
+    and add to the count of the pairs found through other sites.
     """
-    found = _carriers(variants)
+    found = stage(_carriers(variants).filter("sample_id is not null"), "carriers")
     sites = stage(found.groupBy(*SITE).agg(F.count(F.lit(1)).alias("n_samples"))
                   .filter("n_samples > 1").withColumn("site", F.monotonically_increasing_id()), "shared-sites")
+    shared = stage(found.join(sites, SITE).select("sample_id", "site", (F.col("n_samples") > COMMON).alias("is_common")),
+                   "shared")
     sizes = found.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
-    shared = found.join(sites, SITE).select("sample_id", "site", "n_samples")
+    common = shared.filter("is_common").groupBy("sample_id").agg(F.collect_list("site").alias("common"))
     patients = samples.groupBy("sample_id").agg(F.collect_set("patient_id").alias("patients"))
-    specimens = stage(shared.groupBy("sample_id").agg(F.sort_array(F.collect_list("site")).alias("sites"))
-                      .join(sizes, "sample_id").join(patients, "sample_id", "left"), "specimens")
-    ranked = running(shared.withColumn("one", F.lit(1)).withColumn("place", F.struct("n_samples", "site")),
-                     ["sample_id"], "place", {"rank": ("sum", "one")})
-    # Sites that only one specimen has are its rarest; they match nothing, but count in the order.
-    least = F.greatest(F.ceil(F.col("n") * F.lit(min_similarity) - 1e-9), F.lit(1))
-    rare = stage(ranked.join(specimens.select("sample_id", "n", F.size("sites").alias("n_known")), "sample_id")
-                 .filter(F.col("rank") + F.col("n") - F.col("n_known") <= F.col("n") - least + 1)
-                 .select("sample_id", "site", "n"), "rare-sites")
-    a = rare.select(F.col("sample_id").alias("sample_a"), "site", F.col("n").alias("n_a"))
-    b = rare.select(F.col("sample_id").alias("sample_b"), "site", F.col("n").alias("n_b"))
-    near = a.join(b, "site").filter(
-        (F.col("sample_a") < F.col("sample_b"))
-        & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(min_similarity) - 1e-9)
-    ).select("sample_a", "sample_b").distinct()
-    left = specimens.select(F.col("sample_id").alias("sample_a"), F.col("n").alias("n_a"),
-                            F.col("sites").alias("sites_a"), F.col("patients").alias("patients_a"))
-    right = specimens.select(F.col("sample_id").alias("sample_b"), F.col("n").alias("n_b"),
-                             F.col("sites").alias("sites_b"), F.col("patients").alias("patients_b"))
-    n_shared = F.size(F.array_intersect("sites_a", "sites_b")).cast("bigint")
+    # Numbers in the order of sample ids stand for them.
+    specimens = stage(sizes.join(common, "sample_id", "left").join(patients, "sample_id", "left")
+                      .withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+                      .repartitionByRange("sample_id").sortWithinPartitions("sample_id")
+                      .withColumn("id", F.monotonically_increasing_id()), "specimens")
+
+    def similar(n_shared: Column) -> Column:
+        return n_shared / (F.col("n_a") + F.col("n_b") - n_shared) >= F.lit(min_similarity)
+
+    rare = stage(shared.filter("not is_common").join(specimens.select(
+        "sample_id", "id", "n", F.size("common").alias("most")), "sample_id").drop("sample_id", "is_common"), "rare")
+    a = rare.select("site", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("most").alias("most_a"))
+    b = rare.select("site", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"))
+    near = (a.join(b, "site").filter(
+        (F.col("a") < F.col("b"))
+        & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(min_similarity) - 1e-9))
+        .groupBy("a", "b", "n_a", "n_b", "most_a", "most_b").agg(F.count(F.lit(1)).alias("n_rare"))
+        .filter(similar(F.col("n_rare") + F.least("most_a", "most_b"))).select("a", "b", "n_rare"))
+    left, right = [specimens.select(F.col("id").alias(x), F.col("sample_id").alias(f"sample_{x}"), F.col("n").alias(
+        f"n_{x}"), F.col("common").alias(f"common_{x}"), F.col("patients").alias(f"patients_{x}")) for x in "ab"]
+    near = near.join(left.select("a", "common_a"), "a").join(right.select("b", "common_b"), "b").select(
+        "a", "b", (F.col("n_rare") + F.size(F.array_intersect("common_a", "common_b"))).alias("n_shared"))
+    # A pair that is found both ways has all its sites in the larger count.
+    pairs = near.union(_common_matches(specimens.select("id", "n", "common"), min_similarity)).groupBy(
+        "a", "b").agg(F.max("n_shared").alias("n_shared"))
     related = F.coalesce(F.arrays_overlap("patients_a", "patients_b"), F.lit(False))
-    return (near.join(left, "sample_a").join(right, "sample_b").filter(~related)
-            .withColumn("n_shared", n_shared)
+    return (pairs.join(left.drop("common_a"), "a").join(right.drop("common_b"), "b")
+            .filter(similar(F.col("n_shared")) & ~related)
             .withColumn("similarity", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
-            .filter(F.col("similarity") >= min_similarity)
             .select("sample_a", "sample_b", "n_a", "n_b", "n_shared", "similarity"))

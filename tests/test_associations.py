@@ -78,6 +78,20 @@ def test_matches_equal_comparing_all(spark, least):
     assert got == expected and (least > 0.1 or ("S-41", "S-42") in got)
 
 
+def test_common_sites_match_without_pairing_all_that_have_them(spark, monkeypatch):
+    monkeypatch.setattr(A, "COMMON", 5)
+    monkeypatch.setattr(A, "SPECIMENS_AT_ONCE", 16)
+    rng = random.Random(3)
+    sites = {f"S-{i:02}": {s for s in range(12) if rng.random() < 0.5} | {rng.randrange(20, 90) for _ in range(9)}
+             for i in range(60)}
+    rows = [(s, "b1", "chr1", p, "A", "T", "PASS") for s, own in sites.items() for p in own]
+    variants = table(spark, VARIANTS, "sample_id batch_id chrom pos ref alt filter", rows)
+    expected = {(a, b): len(sites[a] & sites[b]) for a, b in combinations(sites, 2)
+                if len(sites[a] & sites[b]) / len(sites[a] | sites[b]) >= 0.3}
+    got = A.sample_matches(table(spark, SAMPLES, "sample_id", []), variants, 0.3).collect()
+    assert {(r.sample_a, r.sample_b): r.n_shared for r in got} == expected and len(got) == len(expected) > 20
+
+
 def test_rollup_tells_subtotals_from_missing_values(spark):
     samples = table(spark, SAMPLES, "sample_id batch_id patient_id disease_group tissue", [
         ("S-1", "b1", "P-1", "x", "lung"), ("S-1", "b2", "P-1", "x", None), ("S-2", "b1", None, None, None),
