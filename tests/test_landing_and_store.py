@@ -148,6 +148,22 @@ def test_ingest_is_idempotent_and_first_write_wins(spark, zone, workdir):
     assert genes["KRAS"].n_samples == 1 and genes["KRAS"].n_variants == 2
 
 
+def test_only_repeated_keys_are_grouped_when_loading(spark, monkeypatch):
+    head = "file_name string, line_no bigint, sample_id string, batch_id string, chrom string, pos bigint, "
+    rows = [(f, n, "S-1", "b", "1", pos, "A", alt) for f, n, pos, alt in [
+        ("S-1.b", 4, 1, "T"), ("S-1.a", 9, 1, "T"), ("S-1.a", 5, 2, "T"), ("S-1.a", 6, 3, "T"), ("S-1.a", 7, 4, None),
+        ("S-1.a", 8, 4, None)]]
+    decoded = spark.createDataFrame(rows, head + "ref string, alt string")
+    rest = [c for c in VARIANTS.fieldNames() if c not in decoded.columns and c != "ingested_at"]
+    decoded = decoded.select("*", *[F.lit(None).cast(VARIANTS[c].dataType).alias(c) for c in rest])
+    grouped, group = [], S.first_offer_per_variant
+    monkeypatch.setattr(S, "first_offer_per_variant", lambda df: grouped.append(df.count()) or group(df))
+    got = S.new_variants(decoded.filter("pos = 3"), decoded, ["b"]).collect()
+    assert sorted((r.pos, r.file_name, r.line_no, r.n_lines) for r in got) == [
+        (1, "S-1.a", 9, 2), (2, "S-1.a", 5, 1), (4, "S-1.a", 7, 2)]
+    assert grouped == [4]
+
+
 def test_ingest_batch_without_manifest_writes_nothing(spark, zone, workdir):
     os.makedirs(os.path.join(zone, "batch_2026_09"))
     write(os.path.join(zone, "batch_2026_09", "S-7.somatic.vcf"), HEAD + site("chr1", 1, "G", 0.1))
