@@ -128,3 +128,17 @@ def test_law_data_lines_equal_decoded_plus_dead_letters(spark, data_root):
     df = spark.read.parquet(str(data_root / "sf0.001" / "vcf_lines.parquet"))
     data = V.vcf_data_lines(df).count()
     assert data == V.decode_vcf(df).count() + V.dead_letters(df).count()
+
+
+def test_a_load_finds_info_keys_without_taking_every_part_apart(spark):
+    lines = spark.createDataFrame([], "landing_dir string, file_name string, line_no bigint, line string")
+    plan = V.for_loading(V.parsed_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
+
+
+def test_info_keys_with_white_space_flags_and_repeats(spark):
+    infos = ["CCF=0.1; CCF =0.2", "CCF=0.1;CCF", "CCF;CCF=0.3;", " CCF =0.4;X= a=b ", "XCCF=0.1;=CCF", "CCF=0.5\tx"]
+    rows = [("b", "S.somatic.vcf", i, f"1\t5\t.\tA\tC\t.\tPASS\t{info}\tGT\t0/1") for i, info in enumerate(infos)]
+    lines = spark.createDataFrame(rows, "landing_dir string, file_name string, line_no bigint, line string")
+    found = {r.line_no: r.ccf for r in V.extract_info_annotations(lines).collect()}
+    assert {k: v and round(v, 3) for k, v in found.items()} == {0: 0.2, 1: None, 2: 0.3, 3: 0.4, 4: None}
