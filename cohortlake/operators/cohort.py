@@ -178,6 +178,9 @@ def hotspot_recurrence(samples: DataFrame, variants: DataFrame) -> DataFrame:
     site = ["chrom", "pos", "ref", "alt"]
     v = variants.filter(F.col("filter") == PASS).select(
         *SAMPLE_KEY, F.concat(F.lit("chr"), _bare_chrom()).alias("chrom"), *site[1:], "hotspot")
+    # Few sites are flagged, so the others leave before samples and tissues are gathered.
+    flagged = v.filter("hotspot").select(*[F.col(c).alias(f"flagged_{c}") for c in site]).distinct()
+    v = v.join(flagged, [F.col(c).eqNullSafe(F.col(f"flagged_{c}")) for c in site], "left_semi")
     return (v.join(samples.select(*SAMPLE_KEY, "tissue"), SAMPLE_KEY)
             .groupBy(*site, "sample_id").agg(F.bool_or("hotspot").alias("flagged"),
                                              F.collect_set("tissue").alias("tissues"))

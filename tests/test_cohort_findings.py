@@ -60,6 +60,11 @@ def test_hotspots_count_samples_once_and_unflagged_rows(samples, calls):
         ("chr1", 10, "A", "T", 3, 1, ["colon", "lung"])]
 
 
+def test_sites_never_flagged_leave_before_samples_are_gathered(samples, calls):
+    plan = C.hotspot_recurrence(samples, calls)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_recurrent_sites_need_two_samples(calls):
     assert rows_of(C.recurrent_variants(calls)) == [
         ("chr1", 10, "A", "T", 3, 3, ["KRAS", "NRAS"])]
