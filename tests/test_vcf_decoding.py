@@ -1,5 +1,7 @@
 """VCF decoders on hand-written lines; the variants described are made up for the tests."""
 
+from itertools import permutations
+
 import pytest
 
 from cohortlake.operators import vcf as V
@@ -142,3 +144,25 @@ def test_info_keys_with_white_space_flags_and_repeats(spark):
     lines = spark.createDataFrame(rows, "landing_dir string, file_name string, line_no bigint, line string")
     found = {r.line_no: r.ccf for r in V.extract_info_annotations(lines).collect()}
     assert {k: v and round(v, 3) for k, v in found.items()} == {0: 0.2, 1: None, 2: 0.3, 3: 0.4, 4: None}
+
+
+def test_a_load_does_not_split_info(spark):
+    lines = spark.createDataFrame([], "landing_dir string, file_name string, line_no bigint, line string")
+    plan = V.for_loading(V.parsed_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and ", ;, -1" not in plan
+
+
+def test_info_keys_equal_those_of_a_plain_reader(spark):
+    """All orders of made-up parts: the last one with a key counts, whatever stands between."""
+    parts = ["CALLER=a=b", " CALLER =é ", "CALLER", "HOTSPOT", " HOTSPOT =", "XHOTSPOT=1", "", "NOTE=x y", "CALLER X=1"]
+    infos = [";".join(p) for n in (1, 2, 3) for p in permutations(parts, n)]
+    rows = [("b", "S.somatic.vcf", i, f"1\t5\t.\tA\tC\t.\tPASS\t{info}\tGT\t0/1") for i, info in enumerate(infos)]
+    lines = spark.createDataFrame(rows, "landing_dir string, file_name string, line_no bigint, line string")
+    found = {r.line_no: (r.caller, r.hotspot) for r in V.extract_info_annotations(lines).collect()}
+
+    def read(info):
+        last = {k.strip(): v if eq else None for k, eq, v in (p.partition("=") for p in info.split(";"))}
+        caller = (last["CALLER"] or "true") if "CALLER" in last else None
+        return caller, "HOTSPOT" in last and last["HOTSPOT"] != ""
+
+    assert found == {i: read(info) for i, info in enumerate(infos)}
