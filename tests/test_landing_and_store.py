@@ -1,5 +1,6 @@
 """A miniature landing zone on disk, ingested twice; all records are made up for the tests."""
 
+import hashlib
 import os
 import re
 from datetime import datetime, timezone
@@ -11,6 +12,7 @@ from cohortlake.operators import cohort as C
 from cohortlake.operators import store as S
 from cohortlake.schemas import VARIANTS
 from cohortlake.plans import ingest as I
+from cohortlake.session import SMALL_FILES, with_settings
 from cohortlake.sources import list_landing_zone, read_manifests, scan_vcf_files
 
 HEAD = "##fileformat=VCFv4.2\n#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS\n"
@@ -185,3 +187,17 @@ def test_partitioned_copy_round_trips_odd_values(spark, workdir):
     plan = back.filter(F.col("batch_id") == "01")._jdf.queryExecution().executedPlan().toString()
     pruned = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert pruned and "batch_id" in pruned.group(1)
+
+
+def test_lines_stored_by_one_task_are_read_by_several(spark, workdir):
+    os.makedirs(os.path.join(workdir, "batch_2026_01"))
+    lines = [hashlib.sha512(str(i).encode()).hexdigest() for i in range(60_000)]  # made-up text
+    with open(os.path.join(workdir, "batch_2026_01", "S1.somatic.vcf"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        found = scan_vcf_files(spark, workdir)
+    with with_settings(spark, SMALL_FILES):
+        rows = found.select("line_no", "line", F.spark_partition_id().alias("task")).collect()
+    assert [r.line for r in sorted(rows, key=lambda r: r.line_no)] == lines
+    assert sorted(r.line_no for r in rows) == list(range(1, len(lines) + 1))
+    assert len({r.task for r in rows}) > 1
